@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regstream.functions import schemas
 from regstream.functions.text import iso_timestamp, latin1_text, to_second, utf8_text
@@ -39,36 +40,37 @@ def with_raw_text(records: DataFrame, charset: str = "utf-8") -> DataFrame:
     return records.withColumn("raw_text", text)
 
 
-def parse_registrations(records: DataFrame, keep: list[str] | None = None, charset: str = "utf-8") -> DataFrame:
-    """One row per registration record: coordinates, raw text, the 13 user fields and registration_ts.
+def parse_registrations(
+    records: DataFrame, keep: list[str] | None = None, charset: str = "utf-8", fields: list[str] | None = None
+) -> DataFrame:
+    """One row per registration record: coordinates, raw text, the user fields and registration_ts.
 
+    `fields` limits parsing to the user fields a job needs (all 13 by default):
+    the JSON is still scanned once, but only those values are converted.
     `keep` names extra record columns to carry along (for example `value` or `topic`).
     """
     keep = list(keep or [])
+    wanted = [f for f in schemas.USER_FIELD_NAMES if fields is None or f in fields]
+    payload = T.StructType([schemas.REGISTRATION_PAYLOAD[f] for f in wanted])
     staged = with_raw_text(records, charset).select(
         "partition",
         "offset",
         F.col("timestamp").alias("arrival_ts"),
         "raw_text",
-        parse_object(F.col("raw_text"), schemas.REGISTRATION_PAYLOAD).alias("_payload"),
+        parse_object(F.col("raw_text"), payload).alias("_payload"),
         *keep,
     )
-    fields = [
+    columns = [
         iso_timestamp(F.col("_payload.registration_dttm")).alias("registration_dttm")
         if name == "registration_dttm"
         else F.col(f"_payload.{name}").alias(name)
-        for name in schemas.USER_FIELD_NAMES
+        for name in wanted
     ]
-    parsed = staged.select("partition", "offset", "arrival_ts", "raw_text", *fields, *keep)
-    return parsed.withColumn("registration_ts", to_second("registration_dttm")).select(
-        "partition",
-        "offset",
-        "arrival_ts",
-        "raw_text",
-        *schemas.USER_FIELD_NAMES,
-        "registration_ts",
-        *keep,
-    )
+    parsed = staged.select("partition", "offset", "arrival_ts", "raw_text", *columns, *keep)
+    if "registration_dttm" in wanted:
+        parsed = parsed.withColumn("registration_ts", to_second("registration_dttm"))
+        wanted = wanted + ["registration_ts"]
+    return parsed.select("partition", "offset", "arrival_ts", "raw_text", *wanted, *keep)
 
 
 def parse_sales(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

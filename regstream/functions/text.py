@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time as the topics carry it: date, 'T' or a space, time with
 # optional fraction, then 'Z', a +hh:mm / -hh:mm offset, or nothing (UTC).
-ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def utf8_text(raw: Column | str) -> Column:
@@ -37,29 +38,15 @@ def has_high_byte(raw: Column | str) -> Column:
 def iso_timestamp(text: Column | str) -> Column:
     """Parse ISO-8601 text to a UTC timestamp; anything else, or an impossible date, is NULL.
 
-    Fractions beyond microseconds are cut, not rounded. Text without a zone is
-    read as UTC, and offsets are converted to UTC.
+    One regular expression checks the shape; Spark's own timestamp cast then
+    does the parsing, with 'Z' added when the text names no zone so that it is
+    read as UTC whatever the session time zone. Impossible dates and times
+    (Feb 30, hour 25, second 60) fail the cast and give NULL. Fractions beyond
+    microseconds are cut, not rounded.
     """
     text = F.col(text) if isinstance(text, str) else text
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_DATETIME, i)
-
-    fraction = F.rpad(F.substring(F.regexp_replace(part(7), "^\\.", ""), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    zone = F.when(part(8).isin("", "Z"), F.lit("+00:00")).otherwise(part(8))
-    parsed = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        zone,
-    )
-    # make_timestamp rolls second 60 over to the next minute; ISO text with it is invalid here.
-    valid = text.rlike(ISO_DATETIME) & (part(6).cast("int") < 60)
-    return F.when(valid, parsed)
+    zoned = F.when(text.rlike(ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
 
 
 def to_second(ts: Column | str) -> Column:

@@ -18,16 +18,20 @@ from regstream.operators import event_time
 from regstream.operators.dedup import first_arrival
 from regstream.operators.profile import profile
 from regstream.sources.streams import stream_topic
-from regstream.sources.tables import read_topic
+from regstream.sources.tables import read_topic, spread
 from regstream.streaming import runner, storage
 
 TOPIC = "user_topic"
 AS_OF = "2025-03-31T00:00:00Z"
 
 
-def registrations(spark: SparkSession, base: str, keep=None) -> DataFrame:
-    """Every registration message parsed (bounded read of the topic)."""
-    return parse_registrations(read_topic(spark, base, TOPIC), keep=keep)
+def registrations(spark: SparkSession, base: str, keep=None, fields=None) -> DataFrame:
+    """Every registration message parsed (bounded read of the topic); `fields` limits the parsed user fields."""
+    return parse_registrations(spread(read_topic(spark, base, TOPIC)), keep=keep, fields=fields)
+
+
+# The user fields most jobs need.
+KEY_FIELDS = ["registration_dttm", "id", "country"]
 
 
 def parsed_registrations(spark: SparkSession, base: str) -> DataFrame:
@@ -49,7 +53,7 @@ def registration_landing(spark: SparkSession, base: str, out: str | None = None,
 
 
 def registration_problems(spark: SparkSession, base: str) -> DataFrame:
-    parsed = registrations(spark, base, keep=["value"])
+    parsed = registrations(spark, base, keep=["value"], fields=["registration_dttm", "id"])
     return parsed.select(
         "partition", "offset", registration_problem(F.col("value"), F.col("raw_text")).alias("reason"), "raw_text"
     )
@@ -65,7 +69,7 @@ def registration_parse_errors(spark: SparkSession, base: str, out: str | None =
 
 def recent_registrations(spark: SparkSession, base: str, as_of=AS_OF, horizon="24 hours") -> DataFrame:
     """Registration messages whose event time is within `horizon` before `as_of` (later times kept)."""
-    parsed = registrations(spark, base)
+    parsed = registrations(spark, base, fields=KEY_FIELDS)
     return event_time.recent(parsed, "registration_ts", as_of, horizon).select(
         "partition", "offset", "id", "country", "registration_ts"
     )
@@ -82,7 +86,7 @@ def deduplicated_registrations(spark: SparkSession, base: str, out: str | None =
     the reader takes each id's row from its latest batch.
     """
     folder = out or storage.run_folder(spark, "deduplicated_registrations")
-    parsed = parse_registrations(stream_topic(spark, base, TOPIC, bootstrap_servers=bootstrap_servers))
+    parsed = parse_registrations(stream_topic(spark, base, TOPIC, bootstrap_servers=bootstrap_servers), fields=KEY_FIELDS)
     firsts = parsed.groupBy("id").agg(
         F.min(F.struct("arrival_ts", "partition", "offset", "country", "registration_ts")).alias("w")
     )
@@ -105,7 +109,7 @@ def deduplicated_registrations(spark: SparkSession, base: str, out: str | None =
 
 def duplicate_registrations(spark: SparkSession, base: str) -> DataFrame:
     """User ids carried by two or more messages: payload and country variety, arrival range."""
-    parsed = registrations(spark, base, keep=["value"]).filter(F.col("id").isNotNull())
+    parsed = registrations(spark, base, keep=["value"], fields=["id", "country"]).filter(F.col("id").isNotNull())
     grouped = parsed.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count_distinct("value").alias("n_distinct_payloads"),
@@ -125,7 +129,7 @@ def duplicate_registrations(spark: SparkSession, base: str) -> DataFrame:
 
 def late_registrations(spark: SparkSession, base: str, delay="24 hours") -> DataFrame:
     """Messages a `delay` event-time watermark drops as late, with the watermark they met."""
-    marked = event_time.split_late(registrations(spark, base), delay=delay)
+    marked = event_time.split_late(registrations(spark, base, fields=KEY_FIELDS), delay=delay)
     return marked.filter(F.col("is_late")).select(
         "partition", "offset", "id", "registration_ts", "arrival_ts", "watermark"
     )
@@ -133,7 +137,7 @@ def late_registrations(spark: SparkSession, base: str, delay="24 hours") -> Data
 
 def future_registrations(spark: SparkSession, base: str, tolerance="1 hour") -> DataFrame:
     """Messages dated more than `tolerance` after they arrived (they would push a watermark forward)."""
-    parsed = registrations(spark, base)
+    parsed = registrations(spark, base, fields=KEY_FIELDS)
     return parsed.filter(event_time.is_future(tolerance=tolerance)).select(
         "partition", "offset", "id", "country", "registration_ts", "arrival_ts"
     )
@@ -141,7 +145,7 @@ def future_registrations(spark: SparkSession, base: str, tolerance="1 hour") ->
 
 def registration_lateness(spark: SparkSession, base: str) -> DataFrame:
     """Arrival delay buckets per arrival day: no_time, future, under_1m, under_1h, under_24h, over_24h."""
-    parsed = registrations(spark, base)
+    parsed = registrations(spark, base, fields=["registration_dttm"])
     delay = F.unix_micros("arrival_ts") - F.unix_micros("registration_ts")
     bucket = (
         F.when(F.col("registration_ts").isNull(), F.lit("no_time"))
@@ -158,16 +162,16 @@ def registration_lateness(spark: SparkSession, base: str) -> DataFrame:
 
 def registration_profile(spark: SparkSession, base: str) -> DataFrame:
     """One-row profile of the first-arriving message per id: id count, event-time and salary ranges."""
-    parsed = registrations(spark, base)
+    parsed = registrations(spark, base, fields=["registration_dttm", "id", "salary"])
     kept = first_arrival(parsed.select("id", "arrival_ts", "partition", "offset", "registration_ts", "salary"), "id")
     return profile(kept, "id", ("registration_ts", "salary"))
 
 
 def registration_charset_diff(spark: SparkSession, base: str) -> DataFrame:
     """Messages with non-ASCII bytes: is the value valid UTF-8, and its country read as UTF-8 vs Latin-1."""
-    records = read_topic(spark, base, TOPIC).filter(has_high_byte("value"))
+    records = spread(read_topic(spark, base, TOPIC)).filter(has_high_byte("value"))
     only_country = T.StructType([schemas.REGISTRATION_PAYLOAD["country"]])
-    utf8 = parse_registrations(records, keep=["value"])
+    utf8 = parse_registrations(records, keep=["value"], fields=["country"])
     return utf8.select(
         "partition",
         "offset",
@@ -179,13 +183,13 @@ def registration_charset_diff(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_registrants_by_country(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct registering ids per country (HyperLogLog++, relative error about `rsd`)."""
-    parsed = registrations(spark, base).filter(F.col("id").isNotNull())
+    parsed = registrations(spark, base, fields=["id", "country"]).filter(F.col("id").isNotNull())
     return parsed.groupBy("country").agg(F.approx_count_distinct("id", rsd).alias("approx_n"))
 
 
 def approx_distinct_registrants_daily(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct ids per UTC day and country among on-time messages under a 24-hour watermark."""
-    eligible = event_time.on_time(registrations(spark, base)).filter(F.col("id").isNotNull())
+    eligible = event_time.on_time(registrations(spark, base, fields=KEY_FIELDS)).filter(F.col("id").isNotNull())
     windowed = eligible.select(*event_time.daily_window("registration_ts"), "country", "id")
     return windowed.groupBy("window_start", "window_end", "country").agg(
         F.approx_count_distinct("id", rsd).alias("approx_n")

@@ -43,3 +43,17 @@ def read_count_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def read_progress_log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "progress_log", schemas.PROGRESS_LOG)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it has fewer splits than the cluster has cores.
+
+    A large file written as one row group is read by one task, which would
+    leave the rest of the cluster idle for CPU-heavy parsing. On a real
+    dataset the scan already has far more splits than cores and this is a
+    no-op, so no shuffle is added where the files give the parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
