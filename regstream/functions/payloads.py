@@ -29,6 +29,18 @@ def parse_object(text: Column, schema) -> Column:
     return F.when(is_json_object(text), F.from_json(text, schema, JSON_OPTIONS))
 
 
+def with_parsed(df: DataFrame, text: Column, schema, name: str = "_payload") -> DataFrame:
+    """Add the parsed JSON object of `text` as struct column `name`, computed exactly once per row.
+
+    The struct comes out of a generator (one row in, one row out). Filters on
+    fields derived from it therefore stay above the parse: the optimizer can
+    neither push them beneath it, where they would repeat the JSON parse for
+    every reference, nor below a repartition that spreads the parsing work.
+    """
+    one = F.struct(parse_object(text, schema).alias(name))
+    return df.select("*", F.inline(F.array(one)))
+
+
 def with_raw_text(records: DataFrame, charset: str = "utf-8") -> DataFrame:
     """Add `raw_text`: the value bytes as text (UTF-8 by default, or ISO-8859-1)."""
     if charset.lower().replace("_", "-") in ("utf-8", "utf8"):
@@ -52,13 +64,12 @@ def parse_registrations(
     keep = list(keep or [])
     wanted = [f for f in schemas.USER_FIELD_NAMES if fields is None or f in fields]
     payload = T.StructType([schemas.REGISTRATION_PAYLOAD[f] for f in wanted])
-    staged = with_raw_text(records, charset).select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival_ts"),
-        "raw_text",
-        parse_object(F.col("raw_text"), payload).alias("_payload"),
-        *keep,
+    staged = with_parsed(
+        with_raw_text(records, charset).select(
+            "partition", "offset", F.col("timestamp").alias("arrival_ts"), "raw_text", *keep
+        ),
+        F.col("raw_text"),
+        payload,
     )
     columns = [
         iso_timestamp(F.col("_payload.registration_dttm")).alias("registration_dttm")
@@ -76,13 +87,10 @@ def parse_registrations(
 def parse_sales(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per sale record: coordinates, raw text, sale_dt, price, user_id and sale_ts."""
     keep = list(keep or [])
-    staged = with_raw_text(records).select(
-        "partition",
-        "offset",
-        F.col("timestamp").alias("arrival_ts"),
-        "raw_text",
-        parse_object(F.col("raw_text"), schemas.SALE_PAYLOAD).alias("_payload"),
-        *keep,
+    staged = with_parsed(
+        with_raw_text(records).select("partition", "offset", F.col("timestamp").alias("arrival_ts"), "raw_text", *keep),
+        F.col("raw_text"),
+        schemas.SALE_PAYLOAD,
     )
     return staged.select(
         "partition",
