@@ -47,31 +47,34 @@ def with_watermark(
     event_ts: str = "registration_ts",
     arrival_ts: str = "arrival_ts",
     delay="24 hours",
-    bucket="1 minute",
+    slices: int | None = None,
 ) -> DataFrame:
     """Add `watermark`: the greatest event time among rows that arrived strictly earlier, minus `delay`.
 
-    A running maximum in arrival order is computed in two levels so that no
-    task has to hold the whole stream: each `bucket` of arrival time keeps its
-    own running maximum, and a small table of per-bucket maxima (one row per
-    bucket of the time span, independent of the row count) supplies the
-    maximum of everything that arrived in earlier buckets.
+    This running maximum in arrival order is computed without a global sort.
+    Approximate quantiles of arrival time (`slices` - 1 numbers, read once)
+    cut the rows into balanced, ordered slices, so a burst of arrivals is
+    spread over several slices while equal arrival times stay together. Each
+    slice keeps its own running maximum, and a table with one row per slice
+    supplies the maximum of all earlier slices.
     """
-    width = duration_micros(bucket)
-    rows = candidates.withColumn("_a", F.unix_micros(F.col(arrival_ts))).withColumn(
-        "_e", F.unix_micros(F.col(event_ts))
-    ).withColumn("_b", F.floor(F.col("_a") / F.lit(width)))
-    per_bucket = rows.groupBy("_b").agg(F.max("_e").alias("_bmax"))
-    earlier_buckets = per_bucket.select(
-        "_b",
-        F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
+    spark = candidates.sparkSession
+    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = candidates.withColumn("_a", F.unix_micros(F.col(arrival_ts))).withColumn("_e", F.unix_micros(F.col(event_ts)))
+    cuts = rows.agg(F.percentile_approx("_a", [i / slices for i in range(1, slices)], 10_000).alias("q")).first()["q"]
+    bounds = F.array(*[F.lit(b) for b in sorted(set(cuts or []))]) if cuts else F.array().cast("array<bigint>")
+    sliced = rows.withColumn("_s", F.size(F.filter(bounds, lambda b: b < F.col("_a"))))
+    per_slice = sliced.groupBy("_s").agg(F.max("_e").alias("_smax"))
+    earlier = per_slice.select(
+        "_s",
+        F.max("_smax").over(Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
     )
-    in_bucket = Window.partitionBy("_b").orderBy("_a").rangeBetween(Window.unboundedPreceding, -1)
-    marked = rows.withColumn("_inb", F.max("_e").over(in_bucket)).join(earlier_buckets, "_b")
-    seen = F.greatest(F.col("_prior"), F.col("_inb"))
+    in_slice = Window.partitionBy("_s").orderBy("_a").rangeBetween(Window.unboundedPreceding, -1)
+    marked = sliced.withColumn("_ins", F.max("_e").over(in_slice)).join(earlier, "_s")
+    seen = F.greatest(F.col("_prior"), F.col("_ins"))
     return marked.withColumn(
         "watermark", F.timestamp_micros(seen - F.lit(duration_micros(delay)))
-    ).drop("_a", "_e", "_b", "_inb", "_prior")
+    ).drop("_a", "_e", "_s", "_ins", "_prior")
 
 
 def split_late(

@@ -47,9 +47,11 @@ def offset_gaps(records: DataFrame, block: int = 1 << 20) -> DataFrame:
     Offsets are cut into blocks of `block` consecutive values. Gaps inside a
     block come from a `lead` over that block only; gaps that cross blocks come
     from the small table of per-block first and last offsets. No task ever
-    sorts a whole topic partition, however large one grows.
+    sorts a whole topic partition, however large one grows, and copies of one
+    record are reduced to one offset before any ordering.
     """
-    offsets = records.select("topic", "partition", "offset").withColumn(
+    # Copies of a record share its offset; keep each offset once (combined map-side).
+    offsets = records.select("topic", "partition", "offset").distinct().withColumn(
         "_blk", F.floor(F.col("offset") / F.lit(block))
     )
     inside = offsets.withColumn(
