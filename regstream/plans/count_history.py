@@ -15,6 +15,66 @@ from regstream.sources.tables import read_count_batches, read_stored_counts
 from regstream.streaming import storage
 from regstream.streaming.counting import CHANGE
 
+# DuckDB restatements of the batch-history jobs.
+APPLIED_BATCHES_SQL = """
+WITH rows AS (SELECT DISTINCT batch_id, country, count_by_country FROM count_batches),
+rejected AS (
+  SELECT batch_id FROM rows GROUP BY batch_id, country HAVING count(*) > 1
+),
+accepted AS (SELECT * FROM rows WHERE batch_id NOT IN (SELECT batch_id FROM rejected))
+SELECT *, dense_rank() OVER (ORDER BY batch_id) AS version FROM accepted
+"""
+
+COUNT_BATCH_REJECTIONS_SQL = """
+WITH rows AS (SELECT DISTINCT batch_id, country, count_by_country FROM count_batches),
+per_country AS (SELECT batch_id, country, count(*) AS n FROM rows GROUP BY ALL)
+SELECT batch_id, sum(n)::BIGINT AS n_rows, count(*) FILTER (WHERE n > 1) AS n_conflicting_countries
+FROM per_country GROUP BY batch_id HAVING count(*) FILTER (WHERE n > 1) > 0
+"""
+
+
+def table_at_version_sql(v: int | None = None) -> str:
+    """DuckDB restatement of the count table after version `v` (all versions when None)."""
+    limit = "" if v is None else f"WHERE version <= {int(v)}"
+    return f"""
+WITH applied AS ({APPLIED_BATCHES_SQL}),
+latest AS (
+  SELECT country, count_by_country FROM applied {limit}
+  QUALIFY row_number() OVER (PARTITION BY country ORDER BY version DESC) = 1
+)
+SELECT s.country, coalesce(l.count_by_country, s.count_by_country) AS count_by_country
+FROM stored_counts s LEFT JOIN latest l ON s.country IS NOT DISTINCT FROM l.country
+UNION ALL
+SELECT l.country, l.count_by_country FROM latest l
+WHERE NOT EXISTS (SELECT 1 FROM stored_counts s WHERE s.country IS NOT DISTINCT FROM l.country)
+"""
+
+
+COUNTS_BATCHES_UPSERTED_SQL = table_at_version_sql()
+COUNTS_AT_VERSION_SQL = table_at_version_sql(100)
+
+COUNT_BATCH_CHANGES_SQL = f"""
+WITH applied AS ({APPLIED_BATCHES_SQL}),
+history AS (
+  SELECT *, lag(count_by_country) OVER (PARTITION BY country ORDER BY version) AS prev,
+         lag(version) OVER (PARTITION BY country ORDER BY version) IS NOT NULL AS seen
+  FROM applied
+),
+joined AS (
+  SELECT h.*, s.count_by_country AS stored FROM history h
+  LEFT JOIN stored_counts s ON h.country IS NOT DISTINCT FROM s.country
+)
+SELECT country, count_by_country, 'insert' AS _change_type, 0::BIGINT AS _commit_version, NULL::BIGINT AS batch_id FROM stored_counts
+UNION ALL
+SELECT country, count_by_country, 'insert', version, batch_id FROM joined WHERE stored IS NULL AND NOT seen
+UNION ALL
+SELECT country, CASE WHEN seen THEN prev ELSE stored END, 'update_preimage', version, batch_id FROM joined WHERE stored IS NOT NULL OR seen
+UNION ALL
+SELECT country, count_by_country, 'update_postimage', version, batch_id FROM joined WHERE stored IS NOT NULL OR seen
+"""
+
+COUNTS_REPLICA_FROM_CHANGES_SQL = COUNTS_BATCHES_UPSERTED_SQL
+
 
 def counts_batches_upserted(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The count table after every accepted batch; also writes it and the rejected batches."""

@@ -7,6 +7,64 @@ from pyspark.sql import DataFrame, SparkSession
 from regstream.operators import progress
 from regstream.sources.tables import read_progress_log
 
+# DuckDB restatement of the progress rows: object payloads with text id and runId and an
+# integer batchId, one per (id, runId, batchId), the first landed.
+PROGRESS_ROWS_SQL = """
+WITH events AS (
+  SELECT logged_at, event_type, payload FROM progress_log
+  WHERE coalesce(try(json_type(payload)) = 'OBJECT', false)
+)
+SELECT logged_at, payload,
+       json_extract_string(payload, '$.id') AS query_id, json_extract_string(payload, '$.runId') AS run_id,
+       json_extract_string(payload, '$.batchId')::BIGINT AS batch_id
+FROM events
+WHERE json_type(payload, '$.id') = 'VARCHAR' AND json_type(payload, '$.runId') = 'VARCHAR'
+  AND json_type(payload, '$.batchId') IN ('BIGINT', 'UBIGINT')
+QUALIFY row_number() OVER (PARTITION BY query_id, run_id, batch_id ORDER BY logged_at) = 1
+"""
+
+STREAM_PROGRESS_SQL = f"""
+SELECT query_id, run_id,
+  CASE WHEN json_type(payload, '$.name') = 'VARCHAR' THEN json_extract_string(payload, '$.name') END AS name,
+  batch_id,
+  try_cast(json_extract_string(payload, '$.timestamp') AS TIMESTAMPTZ) AS event_ts,
+  try_cast(json_extract_string(payload, '$.batchDuration') AS BIGINT) AS batch_duration_ms,
+  try_cast(json_extract_string(payload, '$.numInputRows') AS BIGINT) AS num_input_rows,
+  try_cast(json_extract_string(payload, '$.inputRowsPerSecond') AS DOUBLE) AS input_rows_per_second,
+  try_cast(json_extract_string(payload, '$.processedRowsPerSecond') AS DOUBLE) AS processed_rows_per_second,
+  try_cast(json_extract_string(payload, '$.durationMs.triggerExecution') AS BIGINT) AS trigger_execution_ms,
+  coalesce(json_array_length(payload, '$.stateOperators'), 0)::INTEGER AS n_state_operators,
+  list_sum(list_transform(from_json(json_extract(payload, '$.stateOperators'), '[{{"numRowsTotal": "BIGINT"}}]'),
+                          lambda x: x.numRowsTotal)) AS state_rows_total,
+  json_extract_string(payload, '$.sink.description') AS sink
+FROM ({PROGRESS_ROWS_SQL})
+"""
+
+SLOW_BATCHES_SQL = f"""
+SELECT query_id, run_id, batch_id, batch_duration_ms, num_input_rows, event_ts
+FROM ({STREAM_PROGRESS_SQL}) WHERE batch_duration_ms > 10000
+"""
+
+QUERY_TERMINATIONS_SQL = """
+WITH objects AS (
+  SELECT logged_at, CASE WHEN coalesce(try(json_type(payload)) = 'OBJECT', false) THEN payload END AS payload
+  FROM progress_log WHERE event_type = 'QueryTerminatedEvent'
+), ends AS (
+  SELECT logged_at, json_extract_string(payload, '$.id') AS query_id, json_extract_string(payload, '$.runId') AS run_id,
+         CASE WHEN json_type(payload, '$.exception') = 'VARCHAR' THEN json_extract_string(payload, '$.exception') END AS exception
+  FROM objects
+  WHERE json_type(payload, '$.id') = 'VARCHAR' AND json_type(payload, '$.runId') = 'VARCHAR'
+)
+SELECT query_id, run_id, bool_or(exception IS NOT NULL) AS failed, max(exception) AS exception, min(logged_at) AS terminated_at
+FROM ends GROUP BY ALL
+"""
+
+REPLAYED_BATCHES_SQL = f"""
+SELECT query_id, batch_id, count(DISTINCT run_id) AS n_runs, min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts,
+       count(DISTINCT coalesce(num_input_rows::VARCHAR, 'null')) = 1 AS same_input
+FROM ({STREAM_PROGRESS_SQL}) GROUP BY ALL HAVING count(DISTINCT run_id) >= 2
+"""
+
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_progress_log(spark, base)

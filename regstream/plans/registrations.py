@@ -24,6 +24,134 @@ from regstream.streaming import runner, storage
 TOPIC = "user_topic"
 AS_OF = "2025-03-31T00:00:00Z"
 
+# DuckDB restatement of the registration parse over the `user_topic` table, used
+# by the SQL oracles of the registration and count jobs (session time zone UTC).
+PARSED_REGISTRATIONS_SQL = r"""
+WITH decoded AS (
+  SELECT "partition", "offset", "timestamp" AS arrival_ts, value, topic,
+         CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS raw_text
+  FROM user_topic
+), objects AS (
+  SELECT *, coalesce(try(json_type(raw_text)) = 'OBJECT', false) AS is_object,
+         CASE WHEN coalesce(try(json_type(raw_text)) = 'OBJECT', false) THEN raw_text END AS obj_text
+  FROM decoded
+), fields AS (
+  SELECT "partition", "offset", arrival_ts, value, topic, raw_text, is_object,
+    CASE WHEN is_object AND json_type(obj_text, '$.registration_dttm') = 'VARCHAR'
+         THEN json_extract_string(obj_text, '$.registration_dttm') END AS dttm_text,
+    CASE WHEN is_object AND json_type(obj_text, '$.id') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(obj_text, '$.id') AS BIGINT) END AS id,
+    CASE WHEN is_object AND json_type(obj_text, '$.first_name') = 'VARCHAR' THEN json_extract_string(obj_text, '$.first_name') END AS first_name,
+    CASE WHEN is_object AND json_type(obj_text, '$.last_name') = 'VARCHAR' THEN json_extract_string(obj_text, '$.last_name') END AS last_name,
+    CASE WHEN is_object AND json_type(obj_text, '$.email') = 'VARCHAR' THEN json_extract_string(obj_text, '$.email') END AS email,
+    CASE WHEN is_object AND json_type(obj_text, '$.gender') = 'VARCHAR' THEN json_extract_string(obj_text, '$.gender') END AS gender,
+    CASE WHEN is_object AND json_type(obj_text, '$.ip_address') = 'VARCHAR' THEN json_extract_string(obj_text, '$.ip_address') END AS ip_address,
+    CASE WHEN is_object AND json_type(obj_text, '$.cc') = 'VARCHAR' THEN json_extract_string(obj_text, '$.cc') END AS cc,
+    CASE WHEN is_object AND json_type(obj_text, '$.country') = 'VARCHAR' THEN json_extract_string(obj_text, '$.country') END AS country,
+    CASE WHEN is_object AND json_type(obj_text, '$.birthdate') = 'VARCHAR' THEN json_extract_string(obj_text, '$.birthdate') END AS birthdate,
+    CASE WHEN is_object AND json_type(obj_text, '$.salary') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract_string(obj_text, '$.salary') AS DOUBLE) END AS salary,
+    CASE WHEN is_object AND json_type(obj_text, '$.title') = 'VARCHAR' THEN json_extract_string(obj_text, '$.title') END AS title,
+    CASE WHEN is_object AND json_type(obj_text, '$.comments') = 'VARCHAR' THEN json_extract_string(obj_text, '$.comments') END AS comments
+  FROM objects
+), timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(dttm_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+         THEN try_cast(CASE WHEN regexp_matches(dttm_text, '(Z|[+-]\d{2}:\d{2})$') THEN dttm_text ELSE dttm_text || 'Z' END AS TIMESTAMPTZ)
+    END AS registration_dttm
+  FROM fields
+)
+SELECT "partition", "offset", arrival_ts, value, topic, raw_text, is_object, registration_dttm, id, first_name, last_name,
+       email, gender, ip_address, cc, country, birthdate, salary, title, comments,
+       date_trunc('second', registration_dttm) AS registration_ts
+FROM timed
+"""
+
+PARSED_REGISTRATIONS_ORACLE = f"""
+SELECT "partition", "offset", arrival_ts, raw_text, registration_dttm, id, first_name, last_name, email, gender,
+       ip_address, cc, country, birthdate, salary, title, comments, registration_ts
+FROM ({PARSED_REGISTRATIONS_SQL})
+"""
+
+RECENT_REGISTRATIONS_SQL = f"""
+SELECT "partition", "offset", id, country, registration_ts
+FROM ({PARSED_REGISTRATIONS_SQL})
+WHERE registration_ts >= TIMESTAMPTZ '2025-03-31 00:00:00+00' - INTERVAL 24 HOUR
+"""
+
+DEDUPLICATED_REGISTRATIONS_SQL = f"""
+SELECT id, "partition", "offset", country, registration_ts
+FROM ({PARSED_REGISTRATIONS_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_ts, "partition", "offset") = 1
+"""
+
+DUPLICATE_REGISTRATIONS_SQL = f"""
+SELECT id, count(*) AS n_messages, count(DISTINCT value) AS n_distinct_payloads,
+       count(DISTINCT country) AS n_countries, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+FROM ({PARSED_REGISTRATIONS_SQL})
+WHERE id IS NOT NULL
+GROUP BY id
+HAVING count(*) >= 2
+"""
+
+LATE_REGISTRATIONS_SQL = f"""
+WITH candidates AS (
+  SELECT * FROM ({PARSED_REGISTRATIONS_SQL})
+  WHERE registration_ts IS NOT NULL AND registration_ts <= arrival_ts + INTERVAL 1 HOUR
+), marked AS (
+  SELECT *, max(registration_ts) OVER (ORDER BY arrival_ts
+           RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) - INTERVAL 24 HOUR AS watermark
+  FROM candidates
+)
+SELECT "partition", "offset", id, registration_ts, arrival_ts, watermark
+FROM marked
+WHERE registration_ts < watermark
+"""
+
+FUTURE_REGISTRATIONS_SQL = f"""
+SELECT "partition", "offset", id, country, registration_ts, arrival_ts
+FROM ({PARSED_REGISTRATIONS_SQL})
+WHERE registration_ts > arrival_ts + INTERVAL 1 HOUR
+"""
+
+REGISTRATION_LATENESS_SQL = f"""
+SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_date,
+  CASE WHEN registration_ts IS NULL THEN 'no_time'
+       WHEN arrival_ts < registration_ts THEN 'future'
+       WHEN arrival_ts - registration_ts < INTERVAL 1 MINUTE THEN 'under_1m'
+       WHEN arrival_ts - registration_ts < INTERVAL 1 HOUR THEN 'under_1h'
+       WHEN arrival_ts - registration_ts < INTERVAL 24 HOUR THEN 'under_24h'
+       ELSE 'over_24h' END AS bucket,
+  count(*) AS n_messages
+FROM ({PARSED_REGISTRATIONS_SQL})
+GROUP BY ALL
+"""
+
+REGISTRATION_PROFILE_SQL = f"""
+WITH kept AS (
+  SELECT id, registration_ts, salary
+  FROM ({PARSED_REGISTRATIONS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_ts, "partition", "offset") = 1
+)
+SELECT count(id) AS count_id, min(registration_ts) AS min_registration_ts, max(registration_ts) AS max_registration_ts,
+       min(salary) AS min_salary, max(salary) AS max_salary
+FROM kept
+"""
+
+REGISTRATION_PARSE_ERRORS_SQL = f"""
+WITH reasons AS (
+  SELECT "partition", "offset", raw_text,
+    CASE WHEN value IS NULL THEN 'null_value'
+         WHEN octet_length(value) = 0 THEN 'empty'
+         WHEN raw_text IS NULL THEN 'invalid_utf8'
+         WHEN NOT is_object THEN 'not_json'
+         WHEN id IS NULL THEN 'no_id'
+         WHEN registration_dttm IS NULL THEN 'bad_time' END AS reason
+  FROM ({PARSED_REGISTRATIONS_SQL})
+)
+SELECT "partition", "offset", reason, raw_text FROM reasons WHERE reason IS NOT NULL
+"""
+
 
 def registrations(spark: SparkSession, base: str, keep=None, fields=None) -> DataFrame:
     """Every registration message parsed (bounded read of the topic); `fields` limits the parsed user fields."""
