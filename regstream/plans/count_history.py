@@ -9,10 +9,12 @@ rejected whole.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regstream.operators import count_table
 from regstream.sources.tables import read_count_batches, read_stored_counts
-from regstream.streaming import storage
+from regstream.streaming import runner, storage
 from regstream.streaming.counting import CHANGE
 
 # DuckDB restatements of the batch-history jobs.
@@ -97,16 +99,43 @@ def count_batch_changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_changes(changes: DataFrame, path: str) -> None:
-    """Write change rows partitioned by version, so a file stream can read them in version order."""
-    changes.write.mode("overwrite").partitionBy("_commit_version").parquet(path)
-
-
-def stream_changes(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The change rows as a stream (one version folder after another as they are written)."""
-    reader = spark.readStream.schema(CHANGE).option("recursiveFileLookup", False)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    """Write change rows in one job, one folder per table version (`v=<n>`), the layout the count sink uses."""
+    changes.withColumn("v", F.col("_commit_version")).write.mode("overwrite").partitionBy("v").parquet(path)
+
+
+def stream_changes(spark: SparkSession, path: str, versions_per_trigger: int | None = None) -> DataFrame:
+    """The change rows under `path` (one `v=<n>` folder per version) as a stream.
+
+    The file source takes files oldest first, so versions published one after
+    another (as the count sink does, one per micro-batch) arrive in version
+    order; with `versions_per_trigger=1` each micro-batch carries one version.
+    Versions published together arrive together and carry `_commit_version`.
+    """
+    schema = T.StructType(CHANGE.fields + [T.StructField("v", T.LongType())])
+    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    if versions_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", versions_per_trigger)
+    return reader.parquet(path).drop("v")
+
+
+def count_change_feed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Publish the change rows of the recorded count history per version and consume them as a stream.
+
+    The consumer runs with a checkpoint and records, for every change row, the
+    micro-batch that delivered it; a restart continues with the next version.
+    """
+    folder = out or storage.run_folder(spark, "count_change_feed")
+    write_changes(count_batch_changes(spark, base), f"{folder}/changes")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("delivered_in", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+            f"{folder}/delivered/batch={batch_id}"
+        )
+
+    feed = stream_changes(spark, f"{folder}/changes")
+    runner.run(feed.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(deliver))
+    schema = T.StructType(CHANGE.fields + [T.StructField("delivered_in", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{folder}/delivered").select(*schema.fieldNames())
 
 
 def counts_replica_from_changes(spark: SparkSession, base: str) -> DataFrame:
