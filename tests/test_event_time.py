@@ -124,3 +124,13 @@ def test_deduplicated_registrations(spark, case):
     expected = {i: (r["partition"], r["offset"]) for i, r in _first_per_id(rows).items()}
     got = {r["id"]: (r["partition"], r["offset"]) for r in registrations.deduplicated_registrations(spark, base).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("as_of", [dt.datetime(2025, 4, 2, tzinfo=UTC), dt.datetime(2025, 3, 15, 12, 30, 45, tzinfo=UTC)])
+def test_trailing_counts_at_other_times(spark, case, as_of):
+    base, rows = case
+    got = {r["country"]: r["n_registrations"] for r in country_counts.country_counts_trailing(spark, base, as_of=as_of).collect()}
+    assert got == dict(_trailing(rows, as_of))
+    if as_of.month == 4:
+        # With no input after the end of March, counts two days on have all expired.
+        assert sum(got.values()) <= sum(1 for r in rows if r["registration_ts"] and r["registration_ts"] >= as_of - DAY)
