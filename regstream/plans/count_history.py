@@ -98,34 +98,52 @@ def count_batch_changes(spark: SparkSession, base: str) -> DataFrame:
     return count_table.change_rows(read_stored_counts(spark, base), read_count_batches(spark, base))
 
 
-def write_changes(changes: DataFrame, path: str) -> None:
-    """Write change rows in one job, one folder per table version (`v=<n>`), the layout the count sink uses."""
-    changes.withColumn("v", F.col("_commit_version")).write.mode("overwrite").partitionBy("v").parquet(path)
+def write_changes(changes: DataFrame, path: str, versions_per_folder: int = 1) -> None:
+    """Write change rows in one job, one folder per table version (`v=<n>`, the layout the count
+    sink uses), or per block of `versions_per_folder` versions (`v=<first version of the block>`).
 
-
-def stream_changes(spark: SparkSession, path: str, versions_per_trigger: int | None = None) -> DataFrame:
-    """The change rows under `path` (one `v=<n>` folder per version) as a stream.
-
-    The file source takes files oldest first, so versions published one after
-    another (as the count sink does, one per micro-batch) arrive in version
-    order; with `versions_per_trigger=1` each micro-batch carries one version.
-    Versions published together arrive together and carry `_commit_version`.
+    Rows are first hashed on the folder, so each folder is written by one task
+    as one file, sorted by version, rather than as a small file from every task.
+    """
+    block = F.floor(F.col("_commit_version") / F.lit(versions_per_folder)) * F.lit(versions_per_folder)
+    foldered = changes.withColumn("v", block.cast("bigint"))
+    (
+        foldered.repartition("v")
+        .sortWithinPartitions("v", "_commit_version")
+        .write.mode("overwrite")
+        .partitionBy("v")
+        .parquet(path)
+    )
+
+
+def stream_changes(spark: SparkSession, path: str, folders_per_trigger: int | None = None) -> DataFrame:
+    """The change rows under `path` (folders `v=<n>` of one version or a block of versions) as a stream.
+
+    The file source takes files oldest first, so folders published one after
+    another (as the count sink does, one version per micro-batch) arrive in
+    version order; with `folders_per_trigger=1` and one file per folder, each
+    micro-batch carries one folder. Folders published together arrive
+    together; every row carries `_commit_version` to order by.
     """
     schema = T.StructType(CHANGE.fields + [T.StructField("v", T.LongType())])
     reader = spark.readStream.schema(schema).option("latestFirst", False)
-    if versions_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", versions_per_trigger)
+    if folders_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", folders_per_trigger)
     return reader.parquet(path).drop("v")
 
 
-def count_change_feed(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Publish the change rows of the recorded count history per version and consume them as a stream.
+def count_change_feed(spark: SparkSession, base: str, out: str | None = None, versions_per_folder: int = 128) -> DataFrame:
+    """Publish the change rows of the recorded count history and consume them as a stream.
+
+    A whole history is published at once, so versions are grouped into
+    folders of `versions_per_folder` (one file each, sorted by version) to
+    avoid a small file per version.
 
     The consumer runs with a checkpoint and records, for every change row, the
     micro-batch that delivered it; a restart continues with the next version.
     """
     folder = out or storage.run_folder(spark, "count_change_feed")
-    write_changes(count_batch_changes(spark, base), f"{folder}/changes")
+    write_changes(count_batch_changes(spark, base), f"{folder}/changes", versions_per_folder=versions_per_folder)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("delivered_in", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
