@@ -13,10 +13,25 @@ def with_trigger(writer: DataStreamWriter, every: str | None = None) -> DataStre
     return writer.trigger(availableNow=True)
 
 
-def run(writer: DataStreamWriter, every: str | None = None, timeout_s: float | None = None) -> StreamingQuery:
-    """Start the query and block: until it has drained its input (bounded run) or until it stops."""
+def run(
+    writer: DataStreamWriter, every: str | None = None, timeout_s: float | None = None, until_drained: bool = False
+) -> StreamingQuery:
+    """Start the query and block until it ends.
+
+    Without `every` the query drains what is available and stops. With
+    `every` it triggers on that interval and runs until stopped, or, with
+    `until_drained`, until everything available has been processed.
+    """
     query = with_trigger(writer, every).start()
-    query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    if every and until_drained:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    elif timeout_s:
+        query.awaitTermination(timeout_s)
+    else:
+        query.awaitTermination()
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
