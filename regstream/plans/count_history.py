@@ -164,9 +164,3 @@ def counts_replica_from_changes(spark: SparkSession, base: str) -> DataFrame:
 def counts_at_version(spark: SparkSession, base: str, v: int = 100) -> DataFrame:
     """The count table as it stood at version `v` (the last version when `v` is beyond it)."""
     return count_table.table_at(read_stored_counts(spark, base), read_count_batches(spark, base), version=v)
-
-
-def batch_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted batch ids with their table versions."""
-    return count_table.applied_batches(read_count_batches(spark, base)).select("batch_id", "_commit_version").distinct()
-

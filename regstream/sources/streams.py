@@ -75,8 +75,3 @@ def stream_user_files(spark: SparkSession, folder: str, *, latest_first: bool =
         .option("maxFilesPerTrigger", max_files)
         .parquet(folder)
     )
-
-
-def stream_table(spark: SparkSession, path: str, schema, **options) -> DataFrame:
-    """Stream any Parquet table (file or folder) under a declared schema."""
-    return _file_stream(spark, path, schema, **options)
