@@ -20,8 +20,12 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object (NULL or '' are not)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one complete JSON object (NULL or '' are not).
+
+    `json_object_keys` reads the object to its closing brace; the text must
+    also end there (JSON white space aside), so trailing text is rejected.
+    """
+    return F.json_object_keys(text).isNotNull() & text.rlike("[}][ \\t\\n\\r]*$")
 
 
 def parse_object(text: Column, schema) -> Column:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from regstream.plans import country_counts, registrations
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2025, 3, 31, tzinfo=UTC)

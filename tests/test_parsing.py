@@ -6,7 +6,7 @@ import pytest
 
 from regstream.functions.payloads import parse_registrations, parse_sales
 from regstream.sources.tables import read_topic
-from tests import reference_impl as ref
+from tests import plain_rules as ref
 
 UTC = dt.timezone.utc
 
