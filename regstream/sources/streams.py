@@ -42,12 +42,16 @@ def stream_topic(
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream a topic from its earliest offset.
 
     With `bootstrap_servers`, subscribes to `topic` (default `name`) on the broker;
-    a checkpoint then decides where a restarted query resumes. Without it, streams
-    the landed records at `<base>/<name>.parquet`.
+    a checkpoint then decides where a restarted query resumes. `min_partitions`
+    splits broker partitions into at least that many tasks (no shuffle), so a
+    topic with few partitions still parses on many cores; `max_offsets_per_trigger`
+    bounds a micro-batch. Without a broker, streams the landed records at
+    `<base>/<name>.parquet`.
     """
     if bootstrap_servers:
         reader = (
@@ -58,6 +62,8 @@ def stream_topic(
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
         return reader.load().select(*schemas.TOPIC_RECORD.fieldNames())
     return _file_stream(
         spark,
