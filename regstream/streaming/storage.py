@@ -8,15 +8,21 @@ failure rewrites the same folder instead of adding rows twice.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`)."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
+    """The cluster's shared checkpoint folder (`spark.checkpoint.dir`).
+
+    Only a session running in local mode, where no folder is shared with other
+    machines, gets a fresh temporary folder when none is set.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder, or pass an output folder to the job")
