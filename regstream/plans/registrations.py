@@ -315,10 +315,74 @@ def approx_distinct_registrants_by_country(spark: SparkSession, base: str, rsd:
     return parsed.groupBy("country").agg(F.approx_count_distinct("id", rsd).alias("approx_n"))
 
 
-def approx_distinct_registrants_daily(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct ids per UTC day and country among on-time messages under a 24-hour watermark."""
-    eligible = event_time.on_time(registrations(spark, base, fields=KEY_FIELDS)).filter(F.col("id").isNotNull())
-    windowed = eligible.select(*event_time.daily_window("registration_ts"), "country", "id")
-    return windowed.groupBy("window_start", "window_end", "country").agg(
-        F.approx_count_distinct("id", rsd).alias("approx_n")
+SKETCHES = "window_start timestamp, window_end timestamp, country string, sketch binary"
+SEEN = "max_event_us bigint"
+
+
+def approx_distinct_registrants_daily(
+    spark: SparkSession,
+    base: str,
+    out: str | None = None,
+    lg_k: int = 14,
+    delay="24 hours",
+    bootstrap_servers=None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Streaming approximate distinct registering ids per UTC day and country under a watermark.
+
+    Each micro-batch parses its messages, drops those dated over an hour after
+    arrival and those late under a `delay` watermark (the greatest event time
+    of messages that arrived earlier, in this or earlier micro-batches, minus
+    the delay), and sketches the remaining ids per (day, country) with
+    HyperLogLog (`hll_sketch_agg`, 2^lg_k buckets: about 0.8% relative error
+    at the default). The batch's sketches are unioned into the stored ones
+    (`hll_union_agg`), so state is one small sketch per day and country, never
+    the ids themselves. Sketches and the greatest event time seen are written
+    as a version per micro-batch, keyed by batch id, and the checkpoint makes a
+    restart continue with the next batch. Carrying one greatest event time
+    between micro-batches is exact when micro-batches follow arrival order, as
+    a topic read in offset order does.
+    """
+    folder = out or storage.run_folder(spark, "approx_distinct_registrants_daily")
+    sketch_root, seen_root = f"{folder}/sketches", f"{folder}/seen"
+    empty_sketches = spark.createDataFrame([], SKETCHES)
+    if not storage.list_versions(spark, sketch_root):
+        storage.write_version(spark.createDataFrame([(None,)], SEEN), seen_root, 0)
+        storage.write_version(empty_sketches, sketch_root, 0)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        prior_version = storage.latest_before(spark, sketch_root, version)
+        prior_seen = storage.read_version(spark, seen_root, prior_version, SEEN).first()["max_event_us"]
+        parsed = parse_registrations(spread(batch), fields=KEY_FIELDS)
+        marked = event_time.split_late(parsed, delay=delay)
+        if prior_seen is not None:
+            carried = F.timestamp_micros(F.lit(prior_seen - duration_micros(delay)))
+            mark = F.greatest(F.col("watermark"), carried)
+            marked = marked.withColumn("is_late", F.coalesce(F.col("registration_ts") < mark, F.lit(False)))
+        marked = marked.persist()
+        try:
+            eligible = marked.filter(~F.col("is_late") & F.col("id").isNotNull())
+            fresh = eligible.groupBy(*event_time.daily_window("registration_ts"), "country").agg(
+                F.hll_sketch_agg("id", lg_k).alias("sketch")
+            )
+            prior = storage.read_version(spark, sketch_root, prior_version, empty_sketches.schema)
+            merged = prior.unionByName(fresh).groupBy("window_start", "window_end", "country").agg(
+                F.hll_union_agg("sketch").alias("sketch")
+            )
+            seen = marked.agg(F.max(F.unix_micros("registration_ts")).alias("m")).first()["m"]
+            known = [v for v in (prior_seen, seen) if v is not None]
+            top = max(known) if known else None
+            storage.write_version(spark.createDataFrame([(top,)], SEEN), seen_root, version)
+            storage.write_version(merged, sketch_root, version)
+        finally:
+            marked.unpersist()
+
+    records = stream_topic(
+        spark, base, TOPIC, bootstrap_servers=bootstrap_servers, max_files_per_trigger=max_files_per_trigger
+    )
+    runner.run(records.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process))
+    sketches = storage.read_latest(spark, sketch_root, empty_sketches.schema)
+    return sketches.select(
+        "window_start", "window_end", "country", F.hll_sketch_estimate("sketch").alias("approx_n")
     )
