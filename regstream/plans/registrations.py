@@ -354,7 +354,7 @@ def approx_distinct_registrants_daily(
         version = batch_id + 1
         prior_version = storage.latest_before(spark, sketch_root, version)
         prior_seen = storage.read_version(spark, seen_root, prior_version, SEEN).first()["max_event_us"]
-        parsed = parse_registrations(spread(batch), fields=KEY_FIELDS)
+        parsed = parse_registrations(spread(batch), fields=KEY_FIELDS).persist()
         marked = event_time.split_late(parsed, delay=delay)
         if prior_seen is not None:
             carried = F.timestamp_micros(F.lit(prior_seen - duration_micros(delay)))
@@ -377,6 +377,7 @@ def approx_distinct_registrants_daily(
             storage.write_version(merged, sketch_root, version)
         finally:
             marked.unpersist()
+            parsed.unpersist()
 
     records = stream_topic(
         spark, base, TOPIC, bootstrap_servers=bootstrap_servers, max_files_per_trigger=max_files_per_trigger
