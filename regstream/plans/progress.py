@@ -66,6 +66,32 @@ FROM ({STREAM_PROGRESS_SQL}) GROUP BY ALL HAVING count(DISTINCT run_id) >= 2
 """
 
 
+EVENT_TIME_PROGRESS_SQL = f"""
+SELECT query_id, run_id, batch_id,
+  try_cast(json_extract_string(payload, '$.timestamp') AS TIMESTAMPTZ) AS event_ts,
+  try_cast(json_extract_string(payload, '$.eventTime.min') AS TIMESTAMPTZ) AS event_time_min,
+  try_cast(json_extract_string(payload, '$.eventTime.max') AS TIMESTAMPTZ) AS event_time_max,
+  try_cast(json_extract_string(payload, '$.eventTime.watermark') AS TIMESTAMPTZ) AS watermark
+FROM ({PROGRESS_ROWS_SQL}) WHERE json_type(payload, '$.eventTime') = 'OBJECT'
+"""
+
+STATE_OPERATOR_METRICS_SQL = f"""
+WITH ops AS (
+  SELECT query_id, run_id, batch_id,
+    from_json(json_extract(payload, '$.stateOperators'),
+      '[{{"operatorName": "VARCHAR", "numRowsTotal": "BIGINT", "numRowsUpdated": "BIGINT", "numRowsRemoved": "BIGINT",
+         "numRowsDroppedByWatermark": "BIGINT", "memoryUsedBytes": "BIGINT"}}]') AS list
+  FROM ({PROGRESS_ROWS_SQL}) WHERE json_type(payload, '$.stateOperators') = 'ARRAY'
+), flat AS (
+  SELECT query_id, run_id, batch_id, unnest(list) AS op, generate_subscripts(list, 1) AS i FROM ops
+)
+SELECT query_id, run_id, batch_id, (i - 1)::INTEGER AS operator_index, op.operatorName AS operator_name,
+       op.numRowsTotal AS num_rows_total, op.numRowsUpdated AS num_rows_updated, op.numRowsRemoved AS num_rows_removed,
+       op.numRowsDroppedByWatermark AS num_rows_dropped_by_watermark, op.memoryUsedBytes AS memory_used_bytes
+FROM flat
+"""
+
+
 def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_progress_log(spark, base)
 

@@ -60,6 +60,9 @@ ORACLES = {
     "slow_batches": (progress.slow_batches, progress.SLOW_BATCHES_SQL),
     "query_terminations": (progress.query_terminations, progress.QUERY_TERMINATIONS_SQL),
     "replayed_batches": (progress.replayed_batches, progress.REPLAYED_BATCHES_SQL),
+    "event_time_progress": (progress.event_time_progress, progress.EVENT_TIME_PROGRESS_SQL),
+    "state_operator_metrics": (progress.state_operator_metrics, progress.STATE_OPERATOR_METRICS_SQL),
+    "topic_payload_validation": (topics.topic_payload_validation, topics.TOPIC_PAYLOAD_VALIDATION_SQL),
 }
 
 
