@@ -92,6 +92,49 @@ FROM flat
 """
 
 
+DEDUP_STATE_GROWTH_SQL = f"""
+SELECT query_id, run_id, operator_name, count(DISTINCT batch_id) AS n_batches,
+       arg_min(num_rows_total, batch_id) AS first_rows_total, arg_max(num_rows_total, batch_id) AS last_rows_total,
+       max(num_rows_total) AS max_rows_total, sum(num_rows_removed) AS total_rows_removed,
+       max(memory_used_bytes) AS max_memory_used_bytes
+FROM ({STATE_OPERATOR_METRICS_SQL}) WHERE starts_with(operator_name, 'dedupe') GROUP BY ALL
+"""
+
+STREAM_PROGRESS_SUMMARY_SQL = f"""
+WITH runs AS (
+  SELECT query_id, run_id, max(name) AS name, count(*) AS n_batches, min(batch_id) AS min_batch_id,
+         max(batch_id) AS max_batch_id, sum(num_input_rows) AS total_input_rows,
+         max(batch_duration_ms) AS max_batch_duration_ms, min(event_ts) AS first_event_ts, max(event_ts) AS last_event_ts
+  FROM ({STREAM_PROGRESS_SQL}) GROUP BY ALL
+)
+SELECT r.*, t.failed FROM runs r
+LEFT JOIN ({QUERY_TERMINATIONS_SQL}) t ON r.query_id = t.query_id AND r.run_id = t.run_id
+"""
+
+SOURCE_OFFSETS_SQL = f"""
+WITH sources AS (
+  SELECT query_id, run_id, batch_id, unnest(from_json(json_extract(payload, '$.sources'), '["JSON"]')) AS s,
+         generate_subscripts(from_json(json_extract(payload, '$.sources'), '["JSON"]'), 1) - 1 AS source_index
+  FROM ({PROGRESS_ROWS_SQL}) WHERE json_type(payload, '$.sources') = 'ARRAY'
+), topics AS (
+  SELECT *, unnest(json_keys(json_extract(s, '$.endOffset'))) AS topic
+  FROM sources WHERE json_type(s, '$.endOffset') = 'OBJECT'
+), parts AS (
+  SELECT *, json_extract(s, '$.endOffset."' || topic || '"') AS ends FROM topics
+), flat AS (
+  SELECT *, unnest(json_keys(ends)) AS pkey FROM parts WHERE json_type(ends) = 'OBJECT'
+)
+SELECT query_id, run_id, batch_id, source_index::INTEGER AS source_index,
+  json_extract_string(s, '$.description') AS source_description, topic, pkey::INTEGER AS "partition",
+  try_cast(json_extract_string(s, '$.startOffset."' || topic || '"."' || pkey || '"') AS BIGINT) AS start_offset,
+  try_cast(json_extract_string(ends, '$."' || pkey || '"') AS BIGINT) AS end_offset,
+  try_cast(json_extract_string(s, '$.latestOffset."' || topic || '"."' || pkey || '"') AS BIGINT) AS latest_offset,
+  try_cast(json_extract_string(ends, '$."' || pkey || '"') AS BIGINT)
+    - try_cast(json_extract_string(s, '$.startOffset."' || topic || '"."' || pkey || '"') AS BIGINT) AS n_offsets
+FROM flat
+"""
+
+
 def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_progress_log(spark, base)
 

@@ -63,6 +63,9 @@ ORACLES = {
     "event_time_progress": (progress.event_time_progress, progress.EVENT_TIME_PROGRESS_SQL),
     "state_operator_metrics": (progress.state_operator_metrics, progress.STATE_OPERATOR_METRICS_SQL),
     "topic_payload_validation": (topics.topic_payload_validation, topics.TOPIC_PAYLOAD_VALIDATION_SQL),
+    "dedup_state_growth": (progress.dedup_state_growth, progress.DEDUP_STATE_GROWTH_SQL),
+    "stream_progress_summary": (progress.stream_progress_summary, progress.STREAM_PROGRESS_SUMMARY_SQL),
+    "source_offsets": (progress.source_offsets, progress.SOURCE_OFFSETS_SQL),
 }
 
 
