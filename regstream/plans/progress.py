@@ -15,11 +15,11 @@ WITH events AS (
   WHERE coalesce(try(json_type(payload)) = 'OBJECT', false)
 )
 SELECT logged_at, payload,
-       json_extract_string(payload, '$.id') AS query_id, json_extract_string(payload, '$.runId') AS run_id,
-       json_extract_string(payload, '$.batchId')::BIGINT AS batch_id
+       try(json_extract_string(payload, '$.id')) AS query_id, try(json_extract_string(payload, '$.runId')) AS run_id,
+       try(json_extract_string(payload, '$.batchId'))::BIGINT AS batch_id
 FROM events
-WHERE json_type(payload, '$.id') = 'VARCHAR' AND json_type(payload, '$.runId') = 'VARCHAR'
-  AND json_type(payload, '$.batchId') IN ('BIGINT', 'UBIGINT')
+WHERE try(json_type(payload, '$.id')) = 'VARCHAR' AND try(json_type(payload, '$.runId')) = 'VARCHAR'
+  AND try(json_type(payload, '$.batchId')) IN ('BIGINT', 'UBIGINT')
 QUALIFY row_number() OVER (PARTITION BY query_id, run_id, batch_id ORDER BY logged_at) = 1
 """
 
@@ -111,9 +111,9 @@ SELECT r.*, t.failed FROM runs r
 LEFT JOIN ({QUERY_TERMINATIONS_SQL}) t ON r.query_id = t.query_id AND r.run_id = t.run_id
 """
 
-SOURCE_OFFSETS_SQL = f"""
+SOURCE_OFFSETS_TIMED_SQL = f"""
 WITH sources AS (
-  SELECT query_id, run_id, batch_id, unnest(from_json(json_extract(payload, '$.sources'), '["JSON"]')) AS s,
+  SELECT query_id, run_id, batch_id, try_cast(json_extract_string(payload, '$.timestamp') AS TIMESTAMPTZ) AS event_ts, unnest(from_json(json_extract(payload, '$.sources'), '["JSON"]')) AS s,
          generate_subscripts(from_json(json_extract(payload, '$.sources'), '["JSON"]'), 1) - 1 AS source_index
   FROM ({PROGRESS_ROWS_SQL}) WHERE json_type(payload, '$.sources') = 'ARRAY'
 ), topics AS (
@@ -130,10 +130,29 @@ SELECT query_id, run_id, batch_id, source_index::INTEGER AS source_index,
   try_cast(json_extract_string(ends, '$."' || pkey || '"') AS BIGINT) AS end_offset,
   try_cast(json_extract_string(s, '$.latestOffset."' || topic || '"."' || pkey || '"') AS BIGINT) AS latest_offset,
   try_cast(json_extract_string(ends, '$."' || pkey || '"') AS BIGINT)
-    - try_cast(json_extract_string(s, '$.startOffset."' || topic || '"."' || pkey || '"') AS BIGINT) AS n_offsets
+    - try_cast(json_extract_string(s, '$.startOffset."' || topic || '"."' || pkey || '"') AS BIGINT) AS n_offsets,
+  event_ts
 FROM flat
 """
 
+SOURCE_OFFSETS_SQL = f"""
+SELECT query_id, run_id, batch_id, source_index, source_description, topic, "partition", start_offset, end_offset,
+       latest_offset, n_offsets
+FROM ({SOURCE_OFFSETS_TIMED_SQL})
+"""
+
+SOURCE_LAG_LATEST_SQL = f"""
+WITH offsets AS (SELECT * FROM ({SOURCE_OFFSETS_TIMED_SQL})), chosen AS (
+  SELECT DISTINCT query_id, first_value(run_id) OVER w AS run_id, first_value(batch_id) OVER w AS batch_id
+  FROM offsets
+  WINDOW w AS (PARTITION BY query_id ORDER BY batch_id DESC, event_ts DESC NULLS LAST, run_id DESC)
+)
+SELECT o.query_id, o.topic, o."partition", o.batch_id, o.end_offset, o.latest_offset,
+       o.latest_offset - o.end_offset AS lag
+FROM offsets o JOIN chosen c ON o.query_id = c.query_id AND o.run_id = c.run_id AND o.batch_id = c.batch_id
+QUALIFY row_number() OVER (PARTITION BY o.query_id, o.topic, o."partition" ORDER BY o.source_index DESC) = 1
+"""
+
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
     return read_progress_log(spark, base)

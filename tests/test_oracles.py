@@ -66,6 +66,7 @@ ORACLES = {
     "dedup_state_growth": (progress.dedup_state_growth, progress.DEDUP_STATE_GROWTH_SQL),
     "stream_progress_summary": (progress.stream_progress_summary, progress.STREAM_PROGRESS_SUMMARY_SQL),
     "source_offsets": (progress.source_offsets, progress.SOURCE_OFFSETS_SQL),
+    "source_lag_latest": (progress.source_lag_latest, progress.SOURCE_LAG_LATEST_SQL),
 }
 
 
