@@ -20,7 +20,7 @@ WHITE[[32, *range(9, 14)]] = True
 _random = np.random.default_rng(20240229)
 _BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
-_POWERS = np.ones(64, np.uint64)
+_POWERS = np.ones(1, np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -34,7 +34,7 @@ def powers(n: int) -> np.ndarray:
     """The first n powers of an odd constant modulo 2^64."""
     global _POWERS
     if len(_POWERS) < n:
-        steps = np.full(max(n, 2 * len(_POWERS)), _BASE, np.uint64)
+        steps = np.full(max(n, 64, 2 * len(_POWERS)), _BASE, np.uint64)
         steps[0] = 1
         _POWERS = np.multiply.accumulate(steps)
     return _POWERS[:n]
