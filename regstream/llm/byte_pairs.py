@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -223,6 +224,11 @@ def token_digests(documents: DataFrame, vocabulary: str, key: str = "doc_id") ->
     return decoded.mapInArrow(digest, f"{key} {decoded.schema[key].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-def document_tokens(spark: SparkSession, base: str, vocabulary: str) -> DataFrame:
+def default_vocabulary() -> str:
+    """The vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def document_tokens(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts and digests of every document under the vocabulary file."""
-    return token_digests(read_table(spark, base, "documents"), vocabulary)
+    return token_digests(read_table(spark, base, "documents"), vocabulary or default_vocabulary())

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstream.llm.stored import stored
@@ -151,8 +151,13 @@ def components(links: DataFrame) -> DataFrame:
         classes = fresh.select("text_id", "class")
 
 
+def text_id() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def near_duplicates(documents: DataFrame, threshold: float = 0.8, key: str = "doc_id") -> DataFrame:
-    """One row for each row of `documents` (key, text): key, class_id, class_size, kept.
+    """One row for each row of `documents` (key, text): key, class_id, class_size, kept
+    and text_id.
 
     A class holds equal texts and all that links of at least `threshold` reach;
     class_id is its least key, of which one row is kept. Texts under five words
@@ -161,14 +166,22 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, key: str = "do
     by a 64-bit hash. A pair that its buckets' heads never bring together is found
     by another band, or else through other texts of its class.
     """
-    texts = documents.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id"), key, "text")
+    texts = documents.select(text_id().alias("text_id"), key, "text")
     buckets = texts.select("text_id", "text").mapInArrow(_bands, "text_id long, bucket long").distinct()
     classes = components(_links(buckets, texts.select("text_id", "text"), threshold))
     rows = stored(texts.select(key, "text_id", F.monotonically_increasing_id().alias("row")).join(classes, "text_id", "left")
-                  .select(key, "row", F.coalesce("class", "text_id").alias("class")))
+                  .select(key, "row", "text_id", F.coalesce("class", "text_id").alias("class")))
     least = F.min(F.struct(F.col(key).isNull().alias("none"), key, "row"))
     heads = rows.groupBy("class").agg(least.alias("head"), F.count("*").alias("class_size"))
-    return rows.join(heads, "class").select(key, F.col(f"head.{key}").alias("class_id"), "class_size", (F.col("row") == F.col("head.row")).alias("kept"))
+    return rows.join(heads, "class").select(key, F.col(f"head.{key}").alias("class_id"), "class_size", (F.col("row") == F.col("head.row")).alias("kept"), "text_id")
+
+
+def unlike_documents(documents: DataFrame, threshold: float = 0.8, key: str = "doc_id") -> DataFrame:
+    """The one document of each class that is kept, with all its columns."""
+    kept = near_duplicates(documents, threshold, key).where("kept").select(F.col(key).alias("_key"), F.col("text_id").alias("_text"))
+    rows = documents.withColumn("_text", text_id())
+    same = (rows["_text"] == kept["_text"]) & rows[key].eqNullSafe(kept["_key"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_text"]).select(*documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -111,19 +111,36 @@ def fit(sample: DataFrame, features: int = 4096) -> tuple[np.ndarray, np.ndarray
     return number, weights, intercept
 
 
-def score_toxicity(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float], key: str = "doc_id") -> DataFrame:
-    """The probability that each whole text is toxic: key, score."""
+Model = tuple[np.ndarray, np.ndarray, float]
+
+
+def _scores(texts: pa.Array, model: Model) -> np.ndarray:
     number, weights, intercept = model
+    owner, feature = _present(Texts(texts), number, max(len(weights), 1))
+    return sigmoid(np.bincount(owner, weights[feature] if len(feature) else None, len(texts)) + intercept)
+
+
+def score_toxicity(documents: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
+    """The probability that each whole text is toxic: key, score."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            owner, feature = _present(Texts(batch.column("text")), number, max(len(weights), 1))
-            total = np.bincount(owner, weights[feature] if len(feature) else None, batch.num_rows) + intercept
-            yield pa.record_batch([batch.column(key), pa.array(sigmoid(total))], [key, "score"])
+            yield pa.record_batch([batch.column(key), pa.array(_scores(batch.column("text"), model))], [key, "score"])
 
     return documents.select(key, "text").mapInArrow(score, f"{key} {documents.schema[key].dataType.simpleString()}, score double")
 
 
+def clean_documents(documents: DataFrame, labels: DataFrame, per_class: int = 5000, key: str = "doc_id") -> DataFrame:
+    """The documents that are not predicted to be toxic, with all their columns."""
+    model = fit(labelled_sample(documents, labels, "toxic", per_class, key))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(_scores(batch.column("text"), model) < 0.5))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 5000, key: str = "doc_id") -> DataFrame:
     """One row for each row of `documents`: key, held_out, score (0 to 1) and predicted (1 if score >= 0.5).
 
