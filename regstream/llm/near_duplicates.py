@@ -7,10 +7,12 @@ keeps its earliest. Two texts agree in a slot with a probability equal to their
 weighted Jaccard similarity. Points are drawn only up to the time by which a
 text's slots are full, so long texts cost little more than their shingles.
 
-Bands of four slots bring similar texts together. In every bucket of a band the
-texts are compared with one of them, by the exact overlap of the multisets; the
-texts that don't match go on among themselves until every bucket is used up. So a
-bucket of n copies costs n comparisons, not n * n.
+Bands of four slots bring similar texts together. A bucket's texts are compared with
+its head, the one that shares most buckets with others and so is likely to be what
+the others were copied from. Those that don't match go on among themselves with
+eight heads a round, until a round finds no link. So the comparisons grow with a
+bucket's texts, not with their pairs. Signatures rule out what is far apart; the
+rest is decided by the exact overlap of the multisets.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regstream.llm.stored import stored
@@ -29,6 +31,7 @@ from regstream.sources.tables import read_table
 
 SHINGLE = 5
 SLOTS, ROWS = 96, 4  # 24 bands; at a similarity of 0.8 all of them miss in 3 of a million pairs
+LEAST = 0.6  # agreement of signatures from which texts are compared; 0.8 is five deviations above
 _UNIT = 2.0**-53
 
 
@@ -86,15 +89,22 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     return out.reshape(count, SLOTS)
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bands = SLOTS // ROWS
     for batch in slices(batches):
         values = signatures(*shingles(Texts(batch.column("text"))), batch.num_rows)
         some = np.isfinite(values[:, 0])
-        bits = values[some].view(np.uint64).reshape(-1, bands, ROWS) * powers(ROWS + 1)[1:]
-        buckets = mix(bits.sum(axis=2) + np.arange(1, bands + 1, dtype=np.uint64))
-        ids = np.repeat(batch.column("text_id").to_numpy()[some], bands)
-        yield pa.record_batch([pa.array(ids), pa.array(buckets.ravel().view(np.int64))], ["text_id", "bucket"])
+        bits = mix(values[some].view(np.uint64))
+        buckets = mix((bits.reshape(-1, bands, ROWS) * powers(ROWS + 1)[1:]).sum(axis=2) + np.arange(1, bands + 1, dtype=np.uint64))
+        lists = pa.ListArray.from_arrays(np.arange(len(buckets) + 1, dtype=np.int32) * bands, buckets.ravel().view(np.int64))
+        short = pa.array([row.tobytes() for row in bits.astype(np.uint8)], pa.binary())
+        yield pa.record_batch([batch.column("text_id").filter(pa.array(some)), short, lists], ["text_id", "sketch", "buckets"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SLOTS) for c in ("sketch", "head_sketch"))
+        yield batch.select(["text_id", "head"]).filter(pa.array((a == b).mean(axis=1) >= LEAST))
 
 
 def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -110,7 +120,7 @@ def overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
     return common / np.maximum(all_, 1)
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The (text_id, head) pairs whose texts are at least `threshold` similar."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,23 +128,41 @@ def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
             near = pa.array(overlaps(batch.column("text"), batch.column("head_text")) >= threshold)
             yield batch.select(["text_id", "head"]).filter(near)
 
-    heads = texts.select(F.col("text_id").alias("head"), F.col("text").alias("head_text"))
-    return pairs.join(texts, "text_id").join(heads, "head").select("text_id", "head", "text", "head_text").mapInArrow(compare, "text_id long, head long")
-
-
-def _links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links (text_id, head) that join similar texts of the same bucket."""
-    shared = lambda rows: rows.join(rows.groupBy("bucket").agg(F.min("text_id").alias("head"), F.count("*").alias("n")).where("n > 1"), "bucket").where("text_id != head")
-    members = stored(shared(members).select("bucket", "text_id", "head"))
-    pairs = members.select("text_id", "head").distinct()
-    ids = pairs.select("text_id").union(pairs.select("head")).distinct()
-    texts = stored(texts.join(ids, "text_id").groupBy("text_id").agg(F.min("text").alias("text")))
-    links, left = None, members
-    while not left.isEmpty():
-        near = stored(_similar(left.select("text_id", "head").distinct(), texts, threshold))
-        links = near if links is None else links.union(near)
-        left = stored(shared(left.join(near, ["text_id", "head"], "left_anti").select("bucket", "text_id")).select("bucket", "text_id", "head"))
-    return links if links is not None else members.select("text_id", "head")
+    own, heads = sketches.select("text_id", "sketch"), sketches.select(F.col("text_id").alias("head"), F.col("sketch").alias("head_sketch"))
+    maybe = stored(pairs.join(own, "text_id").join(heads, "head").select("text_id", "head", "sketch", "head_sketch").mapInArrow(_alike, "text_id long, head long"))
+    head_texts = texts.join(maybe.select(F.col("head").alias("text_id")).distinct(), "text_id").select(F.col("text_id").alias("head"), F.col("text").alias("head_text"))
+    both = maybe.join(texts, "text_id").join(head_texts, "head").select("text_id", "head", "text", "head_text")
+    return both.mapInArrow(compare, "text_id long, head long")
+
+
+def _with_heads(members: DataFrame, heads: int) -> DataFrame:
+    """Each bucket's texts beside each of its first `heads` texts in the order of `rank`."""
+    order = F.row_number().over(Window.partitionBy("bucket").orderBy("rank", "text_id"))
+    first = members.withColumn("place", order).where(F.col("place") <= heads).select("bucket", F.col("text_id").alias("head"), F.col("rank").alias("head_rank"))
+    later = (F.col("rank") > F.col("head_rank")) | (F.col("rank") == F.col("head_rank")) & (F.col("text_id") > F.col("head"))
+    return members.join(first, "bucket").where(later)
+
+
+def _links(documents: DataFrame, threshold: float) -> DataFrame:
+    """Links (text_id, head) that join the similar texts among `documents` (text_id, text)."""
+    sketches = stored(documents.mapInArrow(_sketches, "text_id long, sketch binary, buckets array<long>").distinct())
+    rows = sketches.select("text_id", F.explode("buckets").alias("bucket"))
+    shared = rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
+    ranks = shared.groupBy("text_id").agg((-F.sum("n")).alias("rank"))
+    members = stored(shared.select("text_id", "bucket").join(ranks, "text_id"))
+    sketches = stored(sketches.select("text_id", "sketch").join(ranks, "text_id").select("text_id", "sketch"))
+    texts = stored(documents.join(ranks.select("text_id"), "text_id").groupBy("text_id").agg(F.min("text").alias("text")))
+    links, heads = members.select("text_id", F.col("text_id").alias("head")).where(F.lit(False)), 1
+    while True:
+        met = stored(_with_heads(members, heads).select("bucket", "text_id", "rank", "head"))
+        near = stored(_similar(met.select("text_id", "head").distinct(), sketches, texts, threshold))
+        if near.isEmpty():
+            return links
+        links = links.union(near)
+        matched = met.join(near, ["text_id", "head"], "left_semi").select("bucket", "text_id").distinct()
+        used = met.select("bucket", F.col("head").alias("text_id")).distinct()
+        members = stored(members.join(matched.union(used), ["bucket", "text_id"], "left_anti"))
+        heads = 8
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -163,12 +191,11 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, key: str = "do
     class_id is its least key, of which one row is kept. Texts under five words
     are near only if their words are equal; NULL and empty texts are equal; a NULL
     key is greater than all others; no documents give no rows. Texts are told apart
-    by a 64-bit hash. A pair that its buckets' heads never bring together is found
-    by another band, or else through other texts of its class.
+    by a 64-bit hash. Similar texts share ten buckets on average; a link is missed
+    only if no head brings it up in any of them.
     """
     texts = documents.select(text_id().alias("text_id"), key, "text")
-    buckets = texts.select("text_id", "text").mapInArrow(_bands, "text_id long, bucket long").distinct()
-    classes = components(_links(buckets, texts.select("text_id", "text"), threshold))
+    classes = components(_links(texts.select("text_id", "text"), threshold))
     rows = stored(texts.select(key, "text_id", F.monotonically_increasing_id().alias("row")).join(classes, "text_id", "left")
                   .select(key, "row", "text_id", F.coalesce("class", "text_id").alias("class")))
     least = F.min(F.struct(F.col(key).isNull().alias("none"), key, "row"))
