@@ -19,6 +19,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from regstream.llm.textbatch import Texts, hash_pieces, mix, slices
@@ -89,6 +91,17 @@ def _pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[within + np.repeat(starts, lengths)])])
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2^32, compressed by the bytes' places."""
+    planes = np.ascontiguousarray(numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+
+
 class _Block:
     """Texts read one after the other, with their distinct words and their positions."""
 
@@ -109,34 +122,42 @@ class _Block:
         self.words.append(_pieces(texts.bytes, starts[first], lengths[first]))
         self.bytes += len(texts.bytes)
 
-    def parts(self) -> tuple[int, pa.Array, pa.Array, pa.Array]:
-        """Name of the block, its words by frequency, its keys, and each text's codes, lowest bytes first."""
-        hashes, sizes = np.concatenate(self.hashes), np.concatenate(self.sizes)
-        at, known = pd.factorize(hashes)
+    def name(self) -> int:
+        """A number that follows from all texts and their order."""
+        told = np.concatenate([*self.hashes, *(x.astype(np.uint64) for x in self.sizes)])
+        return int(mix(told ^ (np.arange(len(told), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))).sum(keepdims=True).view(np.int64)[0])
+
+    def codes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word at every position by its rank in frequency, the words' hashes by rank, and where each first appears."""
+        at, known = pd.factorize(np.concatenate(self.hashes))
         order = np.argsort(-np.bincount(at, minlength=len(known)), kind="stable")
         rank = np.empty(len(order), np.uint32)
         rank[order] = np.arange(len(order))
-        again, seen = pd.factorize(np.concatenate(self.seen))  # in order of appearance too, and so the same as `known`
+        return rank[at], known[order], order
+
+    def distinct(self, parts: int) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
+        """For each part of the hashes, its words' codes and bytes."""
+        _, hashes, order = self.codes()
+        again, seen = pd.factorize(np.concatenate(self.seen))  # in order of appearance, as in `codes`
         first = np.empty(len(seen), np.int64)
         first[again[::-1]] = np.arange(len(again))[::-1]
-        words = pa.concat_arrays(self.words).take(pa.array(first[order]))
-        told = np.concatenate([hashes, sizes.astype(np.uint64)])
-        name = mix(told ^ (np.arange(len(told), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))).sum(keepdims=True)
-        planes = rank[at].view(np.uint8).reshape(-1, 4)
-        ends = np.cumsum(sizes)
-        codes = [np.ascontiguousarray(planes[e - n : e].T).tobytes() for e, n in zip(ends, sizes, strict=True)]
-        return int(name.view(np.int64)[0]), words, pa.concat_arrays(self.keys), pa.array(codes, pa.binary())
+        part = (hashes % np.uint64(parts)).astype(np.int64)
+        by_part = np.argsort(part, kind="stable")
+        words, bounds = pa.concat_arrays(self.words), np.searchsorted(part[by_part], np.arange(parts + 1))
+        for k in np.flatnonzero(np.diff(bounds)):
+            codes = by_part[bounds[k] : bounds[k + 1]]
+            yield int(k), codes, words.take(pa.array(first[order[codes]]))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple]:
+def _blocks(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[_Block]:
     block = _Block()
     for batch in slices(batches):
         if block.keys and block.bytes + batch.nbytes > BLOCK_BYTES:
-            yield block.parts()
+            yield block
             block = _Block()
         block.add(batch.column(key), batch.column("text"))
     if block.keys:
-        yield block.parts()
+        yield block
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -154,47 +175,77 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -
     kind = documents.schema[key].dataType.simpleString()
     texts = documents.select(key, "text")
 
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, words, _, _ in _blocks(batches, key):
-            for at in range(0, len(words), 100_000):
-                own = words.slice(at, 100_000)
-                yield pa.record_batch([own, pa.array(np.full(len(own), name)), pa.array(np.arange(at, at + len(own), dtype=np.int32))], ["word", "block", "code"])
+        for block in _blocks(batches, key):
+            rows = []
+            for part, codes, words in block.distinct(parts):
+                offsets = np.frombuffer(words.buffers()[1], np.int32)[: len(words) + 1]
+                letters = zstandard.ZstdCompressor(level=1).compress(words.buffers()[2].to_pybytes()[: offsets[-1]])
+                rows.append((part, block.name(), pack(np.diff(codes, prepend=0)), pack(np.diff(offsets)), letters))
+            if rows:
+                yield pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], ["part", "block", "codes", "sizes", "letters"])
 
     def list_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, _, keys, codes in _blocks(batches, key):
-            yield pa.record_batch([pa.array(np.full(len(keys), name)), keys, codes], ["block", key, "codes"])
+        for block in _blocks(batches, key):
+            codes, sizes = block.codes()[0], np.concatenate(block.sizes)
+            for own in np.array_split(np.arange(len(sizes)), -(-len(codes) // 500_000) or 1):
+                if len(own):
+                    before, after = sizes[: own[0]].sum(), sizes[: own[-1] + 1].sum()
+                    keys = pa.concat_arrays(block.keys).slice(own[0], len(own))
+                    row = [pa.array([block.name()]), pa.array([keys.to_pylist()], pa.list_(keys.type)), pa.array([pack(sizes[own])]), pa.array([pack(codes[before:after])])]
+                    yield pa.record_batch(row, ["block", "keys", "sizes", "codes"])
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = tiktoken.Encoding("word", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-        last, ids = None, None
-        for batch in batches:  # in order of the words
-            words = batch.column("word").dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            lists = [ids if word == last else whole.encode_ordinary(word.decode("utf-8")) for word in distinct]
-            last, ids = distinct[-1], lists[-1]
-            yield pa.record_batch([batch.column("block"), batch.column("code"), pa.array(lists, pa.list_(pa.int32())).take(words.indices)], ["block", "code", "ids"])
+        known: dict[bytes, list[int]] = {}  # the distinct words of this part
+        for batch in batches:
+            for row in batch.to_pylist():
+                letters = zstandard.ZstdDecompressor().decompress(row["letters"])
+                ends = np.cumsum(unpack(row["sizes"])).tolist()
+                out = []
+                for start, end in zip([0, *ends], ends):
+                    word = letters[start:end]
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = whole.encode_ordinary(word.decode("utf-8"))
+                    out.append(ids)
+                counts, ids = np.fromiter(map(len, out), np.uint32, len(out)), np.fromiter(chain.from_iterable(out), np.uint32)
+                yield pa.record_batch([pa.array([x]) for x in (row["block"], row["codes"], pack(counts), pack(ids))], ["block", "codes", "counts", "ids"])
 
     def reassemble(positions: pa.Table, words: pa.Table) -> pa.Table:
-        lists = words.column("ids").combine_chunks()
-        flat, sizes = (lists.flatten().to_numpy(), lists.value_lengths().to_numpy()) if len(lists) else (np.zeros(0, np.int32), np.zeros(0, np.int64))
-        code = words.column("code").to_numpy()
-        at, count = np.zeros(code.max(initial=-1) + 1, np.int64), np.zeros(code.max(initial=-1) + 1, np.int64)
-        at[code], count[code] = np.cumsum(sizes) - sizes, sizes
-        out = []
-        for codes in positions.column("codes").to_pylist():
-            own = np.ascontiguousarray(np.frombuffer(codes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-            if own.max(initial=0) >= len(at) and len(own):
+        found = [(np.cumsum(unpack(r["codes"])), unpack(r["counts"]), unpack(r["ids"])) for r in words.to_pylist()]
+        code, sizes, flat = (np.concatenate([x[k] for x in found] or [np.zeros(0, np.uint32)]).astype(np.int64) for k in range(3))
+        at, count = np.zeros(len(code), np.int64), np.zeros(len(code), np.int64)
+        if code.max(initial=-1) < len(code):
+            at[code], count[code] = np.cumsum(sizes) - sizes, sizes
+        keys, lists = [], []
+        for row in positions.to_pylist():
+            own, ends = unpack(row["codes"]), np.cumsum(unpack(row["sizes"]))
+            if not np.all(count[own] if own.max(initial=0) < max(len(count), 1) else False):
                 raise RuntimeError("the texts changed between two reads; store them as a table first")
             n = count[own]
-            out.append(flat[np.repeat(at[own] - (np.cumsum(n) - n), n) + np.arange(n.sum())])
-        return pa.table({key: positions.column(key), "ids": pa.array(out, pa.list_(pa.int32()))})
-
-    words = texts.mapInArrow(list_words, "word binary, block long, code int").repartition("word").sortWithinPartitions("word")
-    found = words.mapInArrow(encode_words, "block long, code int, ids array<int>")
-    positions = texts.mapInArrow(list_positions, f"block long, {key} {kind}, codes binary")
+            after = np.append(0, np.cumsum(n))
+            ids = flat[np.repeat(at[own] - after[:-1], n) + np.arange(after[-1])].astype(np.int32)
+            keys.append(pa.array(row["keys"], positions.schema.field("keys").type.value_type))
+            lists.append(pa.ListArray.from_arrays(np.append(0, after[ends]).astype(np.int32), pa.array(ids)))
+        return pa.table({key: pa.chunked_array(keys), "ids": pa.chunked_array(lists)})
+
+    words = texts.mapInArrow(list_words, "part long, block long, codes binary, sizes binary, letters binary")
+    found = words.repartition(parts, "part").mapInArrow(encode_words, "block long, codes binary, counts binary, ids binary")
+    positions = texts.mapInArrow(list_positions, f"block long, keys array<{kind}>, sizes binary, codes binary")
     return positions.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(reassemble, f"{key} {kind}, ids array<int>")
 
 
+def _ids(column: pa.Array) -> Iterator[list[int]]:
+    """The ids of one row after the other; none for NULL."""
+    flat = column.flatten().to_numpy()
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy()).tolist()
+    for start, end in zip([0, *ends], ends):
+        yield flat[start:end].tolist()
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> DataFrame:
     """The bytes that each row's ids stand for, by the table of token bytes: key, ids, bytes. NULL ids give none."""
     tokens = {rank: token for token, rank in ranks.items()}
@@ -203,7 +254,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") ->
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 own = batch.slice(at, 500)
-                data = [b"".join(map(tokens.__getitem__, ids or ())) for ids in own.column("ids").to_pylist()]
+                data = [b"".join(map(tokens.__getitem__, ids)) for ids in _ids(own.column("ids"))]
                 yield pa.record_batch([own.column(key), own.column("ids"), pa.array(data, pa.binary())], [key, "ids", "bytes"])
 
     return encoded.select(key, "ids").mapInArrow(join, f"{key} {encoded.schema[key].dataType.simpleString()}, ids array<int>, bytes binary")
@@ -217,9 +268,9 @@ def token_digests(documents: DataFrame, vocabulary: str, key: str = "doc_id") ->
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = {rank: str(rank) for rank in ranks.values()}
         for batch in batches:
-            ids = [hashlib.sha256(" ".join(map(names.__getitem__, x)).encode()).hexdigest() for x in batch.column("ids").to_pylist()]
-            data = [hashlib.sha256(x).hexdigest() for x in batch.column("bytes").to_pylist()]
-            yield pa.record_batch([batch.column(key), pc.list_value_length(batch.column("ids")).cast(pa.int64()), pa.array(ids), pa.array(data)], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
+            ids = [hashlib.sha256(" ".join(map(names.__getitem__, x)).encode()).hexdigest() for x in _ids(batch.column("ids"))]
+            data = [hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("bytes")]
+            yield pa.record_batch([batch.column(key), pc.list_value_length(batch.column("ids")).cast(pa.int64()), pa.array(ids, pa.string()), pa.array(data, pa.string())], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return decoded.mapInArrow(digest, f"{key} {decoded.schema[key].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
