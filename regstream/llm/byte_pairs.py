@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regstream.llm.textbatch import Texts, hash_pieces, mix, slices
 from regstream.sources.tables import read_table
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -246,33 +246,35 @@ def _ids(column: pa.Array) -> Iterator[list[int]]:
         yield flat[start:end].tolist()
 
 
+def _decoded(batches: Iterator[pa.RecordBatch], tokens: dict[int, bytes], key: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            own = batch.slice(at, 500)
+            data = [b"".join(map(tokens.__getitem__, ids)) for ids in _ids(own.column("ids"))]
+            yield pa.record_batch([own.column(key), own.column("ids"), pa.array(data, pa.binary())], [key, "ids", "bytes"])
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> DataFrame:
     """The bytes that each row's ids stand for, by the table of token bytes: key, ids, bytes. NULL ids give none."""
     tokens = {rank: token for token, rank in ranks.items()}
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                own = batch.slice(at, 500)
-                data = [b"".join(map(tokens.__getitem__, ids)) for ids in _ids(own.column("ids"))]
-                yield pa.record_batch([own.column(key), own.column("ids"), pa.array(data, pa.binary())], [key, "ids", "bytes"])
-
-    return encoded.select(key, "ids").mapInArrow(join, f"{key} {encoded.schema[key].dataType.simpleString()}, ids array<int>, bytes binary")
+    schema = f"{key} {encoded.schema[key].dataType.simpleString()}, ids array<int>, bytes binary"
+    return encoded.select(key, "ids").mapInArrow(lambda batches: _decoded(batches, tokens, key), schema)
 
 
 def token_digests(documents: DataFrame, vocabulary: str, key: str = "doc_id") -> DataFrame:
     """Encode and decode every text; count and digest the ids and digest the decoded bytes."""
     ranks = read_ranks(vocabulary)
-    decoded = decode(encode(documents, ranks, key), ranks, key)
+    tokens = {rank: token for token, rank in ranks.items()}
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = {rank: str(rank) for rank in ranks.values()}
-        for batch in batches:
+        names = {rank: str(rank) for rank in tokens}
+        for batch in _decoded(batches, tokens, key):
             ids = [hashlib.sha256(" ".join(map(names.__getitem__, x)).encode()).hexdigest() for x in _ids(batch.column("ids"))]
             data = [hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("bytes")]
             yield pa.record_batch([batch.column(key), pc.list_value_length(batch.column("ids")).cast(pa.int64()), pa.array(ids, pa.string()), pa.array(data, pa.string())], [key, "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.mapInArrow(digest, f"{key} {decoded.schema[key].dataType.simpleString()}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    kind = documents.schema[key].dataType.simpleString()
+    return encode(documents, ranks, key).mapInArrow(digest, f"{key} {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def default_vocabulary() -> str:

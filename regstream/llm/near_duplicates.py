@@ -10,7 +10,7 @@ text's slots are full, so long texts cost little more than their shingles.
 Bands of four slots bring similar texts together. A bucket's texts are compared with
 its head, the one that shares most buckets with others and so is likely to be what
 the others were copied from. Those that don't match go on among themselves with
-eight heads a round, until a round finds no link. So the comparisons grow with a
+a few heads a round, until a round finds no link. So the comparisons grow with a
 bucket's texts, not with their pairs. Signatures rule out what is far apart; the
 rest is decided by the exact overlap of the multisets.
 """
@@ -31,7 +31,8 @@ from regstream.sources.tables import read_table
 
 SHINGLE = 5
 SLOTS, ROWS = 96, 4  # 24 bands; at a similarity of 0.8 all of them miss in 3 of a million pairs
-LEAST = 0.6  # agreement of signatures from which texts are compared; 0.8 is five deviations above
+LEAST = 0.68  # agreement of signatures from which texts are compared; 0.8 is three deviations above
+HEADS = 4
 _UNIT = 2.0**-53
 
 
@@ -130,7 +131,7 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold:
 
     own, heads = sketches.select("text_id", "sketch"), sketches.select(F.col("text_id").alias("head"), F.col("sketch").alias("head_sketch"))
     maybe = stored(pairs.join(own, "text_id").join(heads, "head").select("text_id", "head", "sketch", "head_sketch").mapInArrow(_alike, "text_id long, head long"))
-    head_texts = texts.join(maybe.select(F.col("head").alias("text_id")).distinct(), "text_id").select(F.col("text_id").alias("head"), F.col("text").alias("head_text"))
+    head_texts = texts.select(F.col("text_id").alias("head"), F.col("text").alias("head_text"))
     both = maybe.join(texts, "text_id").join(head_texts, "head").select("text_id", "head", "text", "head_text")
     return both.mapInArrow(compare, "text_id long, head long")
 
@@ -146,12 +147,13 @@ def _with_heads(members: DataFrame, heads: int) -> DataFrame:
 def _links(documents: DataFrame, threshold: float) -> DataFrame:
     """Links (text_id, head) that join the similar texts among `documents` (text_id, text)."""
     sketches = stored(documents.mapInArrow(_sketches, "text_id long, sketch binary, buckets array<long>").distinct())
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a set number: joins by text_id then leave the texts in place
     rows = sketches.select("text_id", F.explode("buckets").alias("bucket"))
     shared = rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
     ranks = shared.groupBy("text_id").agg((-F.sum("n")).alias("rank"))
     members = stored(shared.select("text_id", "bucket").join(ranks, "text_id"))
     sketches = stored(sketches.select("text_id", "sketch").join(ranks, "text_id").select("text_id", "sketch"))
-    texts = stored(documents.join(ranks.select("text_id"), "text_id").groupBy("text_id").agg(F.min("text").alias("text")))
+    texts = stored(documents.join(ranks.select("text_id"), "text_id").groupBy("text_id").agg(F.min("text").alias("text")).repartition(parts, "text_id"))
     links, heads = members.select("text_id", F.col("text_id").alias("head")).where(F.lit(False)), 1
     while True:
         met = stored(_with_heads(members, heads).select("bucket", "text_id", "rank", "head"))
@@ -162,7 +164,7 @@ def _links(documents: DataFrame, threshold: float) -> DataFrame:
         matched = met.join(near, ["text_id", "head"], "left_semi").select("bucket", "text_id").distinct()
         used = met.select("bucket", F.col("head").alias("text_id")).distinct()
         members = stored(members.join(matched.union(used), ["bucket", "text_id"], "left_anti"))
-        heads = 8
+        heads = HEADS
 
 
 def components(links: DataFrame) -> DataFrame:
