@@ -19,30 +19,59 @@ from regstream.functions.text import iso_timestamp, latin1_text, to_second, utf8
 JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete JSON object (NULL or '' are not).
+def _parsed(text: Column, payload: T.StructType) -> Column:
+    """`text` parsed as a field of a larger object whose last field tells that the text was one complete value.
 
-    `json_object_keys` reads the object to its closing brace; the text must
-    also end there (JSON white space aside), so trailing text is rejected.
+    Text fields are read as variants, which keep the JSON type.
     """
-    return F.json_object_keys(text).isNotNull() & text.rlike("[}][ \\t\\n\\r]*$")
+    as_variant = lambda f: T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+    schema = T.StructType(
+        [
+            T.StructField("payload", T.StructType([as_variant(f) for f in payload])),
+            T.StructField("complete", T.BooleanType()),
+        ]
+    )
+    return F.from_json(F.concat(F.lit('{"payload":'), text, F.lit(',"complete":true}')), schema, JSON_OPTIONS)
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete JSON object and nothing else (NULL or '' are not)."""
+    parsed = _parsed(text, T.StructType([T.StructField("_", T.StringType())]))
+    return F.coalesce(parsed["complete"] & parsed["payload"].isNotNull(), F.lit(False))
+
+
+def _typed(parsed: Column, schema: T.StructType) -> Column:
+    """The payload of a `_parsed` value under `schema`; NULL unless it is one complete object."""
+
+    def field(f: T.StructField) -> Column:
+        value = parsed["payload"][f.name]
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if isinstance(f.dataType, T.StringType) else value
+
+    is_object = parsed["complete"] & parsed["payload"].isNotNull()
+    return F.when(is_object, F.struct(*(field(f).alias(f.name) for f in schema)))
+
+
+def parse_fields(text: Column, schema: T.StructType) -> Column:
+    """The flat JSON object in `text` under `schema`, as `with_parsed` gives it, for few fields."""
+    return _typed(_parsed(text, schema), schema)
 
 
-def parse_object(text: Column, schema) -> Column:
-    """The JSON object in `text` under `schema`, or NULL when it is not a complete object."""
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The nested JSON object in `text` under `schema`, or NULL when it is not one complete object."""
     return F.when(is_json_object(text), F.from_json(text, schema, JSON_OPTIONS))
 
 
-def with_parsed(df: DataFrame, text: Column, schema, name: str = "_payload") -> DataFrame:
-    """Add the parsed JSON object of `text` as struct column `name`, computed exactly once per row.
+def with_parsed(df: DataFrame, text: Column, schema: T.StructType, name: str = "_payload") -> DataFrame:
+    """Add the JSON object in `text` as struct column `name` (NULL when it is not one), parsed once per row.
 
-    The struct comes out of a generator (one row in, one row out). Filters on
-    fields derived from it therefore stay above the parse: the optimizer can
-    neither push them beneath it, where they would repeat the JSON parse for
-    every reference, nor below a repartition that spreads the parsing work.
+    The parser's result comes out of a generator (one row in, one row out).
+    Filters on fields derived from it therefore stay above the parse: the
+    optimizer can neither push them beneath it, where they would repeat the
+    JSON parse for every reference, nor below a repartition that spreads the
+    parsing work.
     """
-    one = F.struct(parse_object(text, schema).alias(name))
-    return df.select("*", F.inline(F.array(one)))
+    rows = df.select("*", F.inline(F.array(F.struct(_parsed(text, schema).alias("_json")))))
+    return rows.select(*df.columns, _typed(F.col("_json"), schema).alias(name))
 
 
 def with_raw_text(records: DataFrame, charset: str = "utf-8") -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time as the topics carry it: date, 'T' or a space, time with
 # optional fraction, then 'Z', a +hh:mm / -hh:mm offset, or nothing (UTC).
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def utf8_text(raw: Column | str) -> Column:

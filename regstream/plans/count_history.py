@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from regstream.operators import count_table
 from regstream.sources.tables import read_count_batches, read_stored_counts
+from regstream.sources.streams import NO_FILE_TOO_OLD
 from regstream.streaming import runner, storage
 from regstream.streaming.counting import CHANGE
 
@@ -126,7 +127,7 @@ def stream_changes(spark: SparkSession, path: str, folders_per_trigger: int | No
     together; every row carries `_commit_version` to order by.
     """
     schema = T.StructType(CHANGE.fields + [T.StructField("v", T.LongType())])
-    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    reader = spark.readStream.schema(schema).option("latestFirst", False).option("maxFileAge", NO_FILE_TOO_OLD)
     if folders_per_trigger:
         reader = reader.option("maxFilesPerTrigger", folders_per_trigger)
     return reader.parquet(path).drop("v")
@@ -137,7 +138,8 @@ def count_change_feed(spark: SparkSession, base: str, out: str | None = None, ve
 
     A whole history is published at once, so versions are grouped into
     folders of `versions_per_folder` (one file each, sorted by version) to
-    avoid a small file per version.
+    avoid a small file per version. The files are dated in version order and
+    each micro-batch takes one, so versions never go back from one to the next.
 
     The consumer runs with a checkpoint and records, for every change row, the
     micro-batch that delivered it; a restart continues with the next version.
@@ -150,7 +152,8 @@ def count_change_feed(spark: SparkSession, base: str, out: str | None = None, ve
             f"{folder}/delivered/batch={batch_id}"
         )
 
-    feed = stream_changes(spark, f"{folder}/changes")
+    storage.date_in_order(spark, f"{folder}/changes")
+    feed = stream_changes(spark, f"{folder}/changes", folders_per_trigger=1)
     runner.run(feed.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(deliver))
     schema = T.StructType(CHANGE.fields + [T.StructField("delivered_in", T.LongType())])
     return spark.read.schema(schema).parquet(f"{folder}/delivered").select(*schema.fieldNames())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regstream.functions import schemas
-from regstream.functions.payloads import parse_object, parse_registrations, registration_problem
+from regstream.functions.payloads import parse_fields, parse_registrations, registration_problem
 from regstream.functions.text import duration_micros, has_high_byte, latin1_text, utc_date
 from regstream.operators import event_time
 from regstream.operators.dedup import first_arrival
@@ -240,7 +240,7 @@ def duplicate_registrations(spark: SparkSession, base: str) -> DataFrame:
     parsed = registrations(spark, base, keep=["value"], fields=["id", "country"]).filter(F.col("id").isNotNull())
     grouped = parsed.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.count_distinct("value").alias("n_distinct_payloads"),
+        F.count_distinct(F.sha2("value", 256)).alias("n_distinct_payloads"),
         F.count_distinct("country").alias("n_countries"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
@@ -305,7 +305,7 @@ def registration_charset_diff(spark: SparkSession, base: str) -> DataFrame:
         "offset",
         F.col("raw_text").isNotNull().alias("valid_utf8"),
         F.col("country").alias("country_utf8"),
-        parse_object(latin1_text("value"), only_country)["country"].alias("country_latin1"),
+        parse_fields(latin1_text("value"), only_country)["country"].alias("country_latin1"),
     )
 
 

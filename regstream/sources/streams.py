@@ -14,6 +14,10 @@ from regstream.functions import schemas
 from regstream.sources.tables import table_path
 
 
+#: The file source skips files that are this much older than the newest one it has seen; landed files may come late.
+NO_FILE_TOO_OLD = "36500d"
+
+
 def _hadoop_status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -23,7 +27,7 @@ def _hadoop_status(spark: SparkSession, path: str):
 
 def _file_stream(spark: SparkSession, path: str, schema, **options) -> DataFrame:
     """Stream Parquet under `path`; a single file is streamed through its folder and a name filter."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", NO_FILE_TOO_OLD)
     for key, value in options.items():
         if value is not None:
             reader = reader.option(key, value)
@@ -78,6 +82,7 @@ def stream_user_files(spark: SparkSession, folder: str, *, latest_first: bool =
     return (
         spark.readStream.schema(schemas.USER_FILE)
         .option("latestFirst", latest_first)
+        .option("maxFileAge", NO_FILE_TOO_OLD)
         .option("maxFilesPerTrigger", max_files)
         .parquet(folder)
     )

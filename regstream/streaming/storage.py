@@ -60,6 +60,33 @@ def list_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[in
     return sorted(versions)
 
 
+def move_only_part(spark: SparkSession, folder: str, path: str) -> None:
+    """Give the single part file that a job wrote to `folder` a place and name of its own."""
+    fs, source = _fs(spark, folder)
+    (part,) = [s.getPath() for s in fs.listStatus(source) if s.getPath().getName().startswith("part-")]
+    target = _fs(spark, path)[1]
+    fs.mkdirs(target.getParent())
+    fs.rename(part, target)
+
+
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Date a file, in milliseconds since 1970."""
+    fs, hpath = _fs(spark, path)
+    fs.setTimes(hpath, milliseconds, -1)
+
+
+def date_in_order(spark: SparkSession, root: str, prefix: str = "v=") -> None:
+    """Date the files of the versions under `root` a second apart, in version order."""
+    fs, hpath = _fs(spark, root)
+    latest = fs.getFileStatus(hpath).getModificationTime()
+    versions = list_versions(spark, root, prefix) or sorted(
+        int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(hpath) if s.getPath().getName().startswith(prefix)
+    )
+    for place, version in enumerate(reversed(versions)):
+        for status in fs.listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{prefix}{version}")):
+            fs.setTimes(status.getPath(), latest - 1000 * place, -1)
+
+
 def write_version(df: DataFrame, root: str, version: int, prefix: str = "v=") -> str:
     """Write `df` as version `version` of the table at `root`; a rerun of the same version replaces it."""
     path = f"{root.rstrip('/')}/{prefix}{version}"
