@@ -9,10 +9,10 @@ text's slots are full, so long texts cost little more than their shingles.
 
 Bands of four slots bring similar texts together. A bucket's texts are compared with
 its head, the one that shares most buckets with others and so is likely to be what
-the others were copied from. Those that don't match go on among themselves with
-a few heads a round, until a round finds no link. So the comparisons grow with a
-bucket's texts, not with their pairs. Signatures rule out what is far apart; the
-rest is decided by the exact overlap of the multisets.
+the others were copied from. Then a few more heads a round meet those texts of the
+bucket that no links have joined to them yet, until a round finds no link. So the
+comparisons grow with a bucket's texts, not with their pairs. Signatures rule out
+what is far apart; the rest is decided by the exact overlap of the multisets.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstream.llm.stored import stored
@@ -131,40 +131,47 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold:
 
     own, heads = sketches.select("text_id", "sketch"), sketches.select(F.col("text_id").alias("head"), F.col("sketch").alias("head_sketch"))
     maybe = stored(pairs.join(own, "text_id").join(heads, "head").select("text_id", "head", "sketch", "head_sketch").mapInArrow(_alike, "text_id long, head long"))
-    head_texts = texts.select(F.col("text_id").alias("head"), F.col("text").alias("head_text"))
-    both = maybe.join(texts, "text_id").join(head_texts, "head").select("text_id", "head", "text", "head_text")
+    heads = maybe.select(F.col("head").alias("text_id")).distinct()
+    head_texts = texts.join(heads, "text_id", "left_semi").select(F.col("text_id").alias("head"), F.col("text").alias("head_text"))
+    both = maybe.join(texts, "text_id").join(head_texts.repartition("head"), "head").select("text_id", "head", "text", "head_text")
     return both.mapInArrow(compare, "text_id long, head long")
 
 
-def _with_heads(members: DataFrame, heads: int) -> DataFrame:
-    """Each bucket's texts beside each of its first `heads` texts in the order of `rank`."""
-    order = F.row_number().over(Window.partitionBy("bucket").orderBy("rank", "text_id"))
-    first = members.withColumn("place", order).where(F.col("place") <= heads).select("bucket", F.col("text_id").alias("head"), F.col("rank").alias("head_rank"))
-    later = (F.col("rank") > F.col("head_rank")) | (F.col("rank") == F.col("head_rank")) & (F.col("text_id") > F.col("head"))
-    return members.join(first, "bucket").where(later)
+def _heads(members: DataFrame, count: int) -> DataFrame:
+    """Up to `count` texts of each bucket, the first of each share of its texts in the order of `rank`."""
+    first = F.min(F.struct("rank", "text_id", "class"))
+    best = members.groupBy("bucket", F.pmod("text_id", F.lit(count)).alias("share")).agg(first.alias("first"))
+    return best.select("bucket", F.col("first.text_id").alias("head"), F.col("first.class").alias("head_class"))
 
 
-def _links(documents: DataFrame, threshold: float) -> DataFrame:
-    """Links (text_id, head) that join the similar texts among `documents` (text_id, text)."""
+def _classes(documents: DataFrame, threshold: float) -> DataFrame:
+    """The class of each text among `documents` (text_id, text) that has similar ones: text_id, class."""
     sketches = stored(documents.mapInArrow(_sketches, "text_id long, sketch binary, buckets array<long>").distinct())
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a set number: joins by text_id then leave the texts in place
     rows = sketches.select("text_id", F.explode("buckets").alias("bucket"))
     shared = rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
     ranks = shared.groupBy("text_id").agg((-F.sum("n")).alias("rank"))
-    members = stored(shared.select("text_id", "bucket").join(ranks, "text_id"))
+    members = stored(shared.select("text_id", "bucket").join(ranks, "text_id").withColumn("class", F.col("text_id")))
     sketches = stored(sketches.select("text_id", "sketch").join(ranks, "text_id").select("text_id", "sketch"))
     texts = stored(documents.join(ranks.select("text_id"), "text_id").groupBy("text_id").agg(F.min("text").alias("text")).repartition(parts, "text_id"))
-    links, heads = members.select("text_id", F.col("text_id").alias("head")).where(F.lit(False)), 1
+    links = tried = members.select("text_id", F.col("text_id").alias("head")).where(F.lit(False))
+    classes, count = members.select("text_id", "class").where(F.lit(False)), 1
     while True:
-        met = stored(_with_heads(members, heads).select("bucket", "text_id", "rank", "head"))
-        near = stored(_similar(met.select("text_id", "head").distinct(), sketches, texts, threshold))
-        if near.isEmpty():
-            return links
-        links = links.union(near)
-        matched = met.join(near, ["text_id", "head"], "left_semi").select("bucket", "text_id").distinct()
-        used = met.select("bucket", F.col("head").alias("text_id")).distinct()
-        members = stored(members.join(matched.union(used), ["bucket", "text_id"], "left_anti"))
-        heads = HEADS
+        heads = stored(_heads(members, count))
+        apart = members.join(heads, "bucket").where("`class` != head_class").select("text_id", "head").distinct()
+        pairs = stored(apart.join(tried, ["text_id", "head"], "left_anti"))
+        near = stored(_similar(pairs, sketches, texts, threshold))
+        found = not near.isEmpty()
+        if not found and count > 1:
+            return classes
+        if found:
+            links = links.union(near)
+            classes = components(links)
+        tried, count = tried.union(pairs), HEADS
+        rest = members.drop("class").join(heads.select("bucket", F.col("head").alias("text_id")), ["bucket", "text_id"], "left_anti")
+        rest = rest.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+        open_ = rest.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+        members = stored(rest.join(open_, "bucket", "left_semi").select("text_id", "bucket", "rank", "class"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -197,7 +204,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, key: str = "do
     only if no head brings it up in any of them.
     """
     texts = documents.select(text_id().alias("text_id"), key, "text")
-    classes = components(_links(texts.select("text_id", "text"), threshold))
+    classes = _classes(texts.select("text_id", "text"), threshold)
     rows = stored(texts.select(key, "text_id", F.monotonically_increasing_id().alias("row")).join(classes, "text_id", "left")
                   .select(key, "row", "text_id", F.coalesce("class", "text_id").alias("class")))
     least = F.min(F.struct(F.col(key).isNull().alias("none"), key, "row"))
