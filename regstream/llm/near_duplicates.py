@@ -144,6 +144,14 @@ def _heads(members: DataFrame, count: int) -> DataFrame:
     return best.select("bucket", F.col("first.text_id").alias("head"), F.col("first.class").alias("head_class"))
 
 
+def _apart(members: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each text beside the heads of its buckets that belong to another class: text_id, head, every pair once."""
+    lists = heads.groupBy("bucket").agg(F.collect_list(F.struct("head", "head_class")).alias("heads"))
+    met = members.join(lists, "bucket").groupBy("text_id", "class").agg(F.flatten(F.collect_set("heads")).alias("heads"))
+    others = F.array_distinct(F.filter("heads", lambda h: h["head_class"] != F.col("class")))
+    return met.select("text_id", F.explode(others["head"]).alias("head"))
+
+
 def _classes(documents: DataFrame, threshold: float) -> DataFrame:
     """The class of each text among `documents` (text_id, text) that has similar ones: text_id, class."""
     sketches = stored(documents.mapInArrow(_sketches, "text_id long, sketch binary, buckets array<long>").distinct())
@@ -158,7 +166,7 @@ def _classes(documents: DataFrame, threshold: float) -> DataFrame:
     classes, count = members.select("text_id", "class").where(F.lit(False)), 1
     while True:
         heads = stored(_heads(members, count))
-        apart = members.join(heads, "bucket").where("`class` != head_class").select("text_id", "head").distinct()
+        apart = _apart(members, heads)
         pairs = stored(apart.join(tried, ["text_id", "head"], "left_anti"))
         near = stored(_similar(pairs, sketches, texts, threshold))
         found = not near.isEmpty()
