@@ -167,7 +167,7 @@ def parsed_registrations(spark: SparkSession, base: str) -> DataFrame:
     return registrations(spark, base)
 
 
-def registration_landing(spark: SparkSession, base: str, out: str | None = None, bootstrap_servers=None) -> DataFrame:
+def registration_landing(spark: SparkSession, base: str, out: str | None = None, bootstrap_servers=None, every: str | None = None, **limits) -> DataFrame:
     """Land the registration topic as a typed Parquet table, each message once.
 
     The stream starts at the earliest offset and writes through the exactly-once
@@ -175,8 +175,8 @@ def registration_landing(spark: SparkSession, base: str, out: str | None = None,
     batch, so no message is landed twice. Unparsed messages keep their raw text.
     """
     folder = out or storage.run_folder(spark, "registration_landing")
-    stream = parse_registrations(stream_topic(spark, base, TOPIC, bootstrap_servers=bootstrap_servers))
-    runner.run(runner.to_parquet(stream, f"{folder}/table", f"{folder}/checkpoint"))
+    stream = parse_registrations(stream_topic(spark, base, TOPIC, bootstrap_servers=bootstrap_servers, **limits))
+    runner.run(runner.to_parquet(stream, f"{folder}/table", f"{folder}/checkpoint"), every)
     return spark.read.schema(stream.schema).parquet(f"{folder}/table")
 
 
@@ -203,7 +203,7 @@ def recent_registrations(spark: SparkSession, base: str, as_of=AS_OF, horizon="2
     )
 
 
-def deduplicated_registrations(spark: SparkSession, base: str, out: str | None = None, bootstrap_servers=None) -> DataFrame:
+def deduplicated_registrations(spark: SparkSession, base: str, out: str | None = None, bootstrap_servers=None, every: str | None = None, **limits) -> DataFrame:
     """One registration message per user id, the first to arrive (all NULL ids are one key).
 
     Runs as a stream whose aggregation state (one row per id, kept under the
@@ -214,7 +214,7 @@ def deduplicated_registrations(spark: SparkSession, base: str, out: str | None =
     the reader takes each id's row from its latest batch.
     """
     folder = out or storage.run_folder(spark, "deduplicated_registrations")
-    parsed = parse_registrations(stream_topic(spark, base, TOPIC, bootstrap_servers=bootstrap_servers), fields=KEY_FIELDS)
+    parsed = parse_registrations(stream_topic(spark, base, TOPIC, bootstrap_servers=bootstrap_servers, **limits), fields=KEY_FIELDS)
     firsts = parsed.groupBy("id").agg(
         F.min(F.struct("arrival_ts", "partition", "offset", "country", "registration_ts")).alias("w")
     )
@@ -223,7 +223,7 @@ def deduplicated_registrations(spark: SparkSession, base: str, out: str | None =
         batch.select("id", "w").write.mode("overwrite").parquet(f"{folder}/changes/batch_id={batch_id}")
 
     writer = firsts.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(write)
-    runner.run(writer)
+    runner.run(writer, every)
     log = spark.read.parquet(f"{folder}/changes")
     latest = log.groupBy("id").agg(F.max(F.struct("batch_id", "w")).alias("_l"))
     return latest.select(
