@@ -1,10 +1,11 @@
 """Quality rules: repetition and length checks, then bands of character n-gram perplexity per language.
 
-The language model has modified Kneser-Ney smoothing over 4-grams of character
-classes (letters by value, capitals, digits, white space, punctuation and
-symbols apart). Spark counts the n-grams of every document; each language's
-counts are kept as arrays of packed n-grams in ascending order. There are
-64^4 n-grams at most, so a model stays small however large the corpus is.
+The language model has modified Kneser-Ney smoothing over n-grams of the texts'
+own bytes. Spark counts, for each language, how many documents have each n-gram,
+among those that pass the base rules and hold few symbols. Each n-gram counts for
+one document less, so that no document vouches for itself. What only one document has then counts for none and
+is not kept. A model is a sorted array of n-grams for each order; it grows with
+the n-grams that the corpus shares, and every Python worker holds it.
 A document is rejected when its perplexity lies outside the band that its own
 language's documents set: the quartiles, widened by `reach` times their
 distance and, as short texts vary more, by one over the root of the text's size.
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -23,32 +25,43 @@ from pyspark.sql import functions as F
 from regstream.llm.textbatch import WHITE, Texts, hash_pieces, mix, repeated, slices, windows
 from regstream.sources.tables import read_table
 
-ORDER = 4
-CLASSES = 64
+ORDER = 5
 STRETCH = 128  # bytes that are taken to be in one language
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def _classes() -> np.ndarray:
-    """Class of each byte: 0 white space, 1-26 letters, 27 capitals, 28 digits, 29-47 others, 48-63 beyond ASCII."""
-    out = np.zeros(256, np.int64)
-    for b in range(33, 256):
-        c = chr(b)
-        out[b] = (48 + b % 16 if b > 127 else b - 96 if "a" <= c <= "z" else 27 if "A" <= c <= "Z"
-                  else 28 if "0" <= c <= "9" else 29 + b % 19)
-    return out
+def repetition(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Words of each text, and how many of them lie in repeated passages of eight words or more."""
+    starts, lengths = texts.words()
+    owner = texts.of(starts)
+    hashes, first = windows(hash_pieces(texts.bytes, starts, lengths), owner, 8)
+    first = first[repeated(mix(hashes + owner[first].astype(np.uint64)))]
+    change = np.bincount(first, minlength=len(starts) + 8) - np.bincount(first + 8, minlength=len(starts) + 8)
+    return texts.tally(starts), np.bincount(owner[np.cumsum(change)[: len(starts)] > 0], minlength=texts.count)
 
 
-CLASS = _classes()
+def fails_base(n_words, n_repeat_words):
+    """Under 20 words, or over 30 % of them in repeated passages; for arrays and columns."""
+    return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
+
+
+def n_symbols(texts: Texts) -> np.ndarray:
+    return np.add.reduceat(SYMBOLS[texts.bytes], texts.starts, dtype=np.int64)
+
+
+def teaches(texts: Texts) -> np.ndarray:
+    """Marks the texts that the language models learn from: they pass the base rules and have under one symbol in ten words."""
+    n_words, n_repeat_words = repetition(texts)
+    return ~fails_base(n_words, n_repeat_words) & (10 * n_symbols(texts) < n_words)
 
 
 def text_rules(texts: Texts) -> dict[str, np.ndarray]:
-    """Size and repetition figures of each text; windows of eight words show repeated passages."""
-    starts, lengths = texts.words()
-    n_words, owner = texts.tally(starts), texts.of(starts)
+    """Size and repetition figures of each text."""
+    starts, _ = texts.words()
+    n_words, n_repeat_words = repetition(texts)
     white, continued = WHITE[texts.bytes], (texts.bytes & 0xC0) == 0x80
     out = {"n_words": n_words, "word_chars": np.add.reduceat(~white & ~continued, texts.starts, dtype=np.int64)}
-    out["n_symbols"] = np.add.reduceat(SYMBOLS[texts.bytes], texts.starts, dtype=np.int64)
+    out["n_symbols"] = n_symbols(texts)
 
     line_starts, line_lengths = texts.lines()
     with_word = np.diff(np.searchsorted(starts, np.append(line_starts, len(texts.bytes)))) > 0
@@ -59,23 +72,25 @@ def text_rules(texts: Texts) -> dict[str, np.ndarray]:
     tally = lambda rows: np.bincount(rows, minlength=texts.count)
     out["n_dup_lines"] = tally(line_owner) - tally(line_owner[firsts])
 
-    hashes, first = windows(hash_pieces(texts.bytes, starts, lengths), owner, 8)
-    first = first[repeated(mix(hashes + owner[first].astype(np.uint64)))]
-    change = np.bincount(first, minlength=len(starts) + 8) - np.bincount(first + 8, minlength=len(starts) + 8)
-    out["n_repeat_words"] = tally(owner[np.cumsum(change)[: len(starts)] > 0])
+    out["n_repeat_words"] = n_repeat_words
     return out
 
 
+def _last(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last `order` bytes of packed n-grams."""
+    return grams & ((1 << 8 * order) - 1)
+
+
 def _packed(texts: Texts) -> np.ndarray:
-    """The n-gram that ends at each byte, six bits a class; a text starts as if after white space."""
-    codes = CLASS[texts.bytes]
+    """The n-gram that ends at each byte; a text starts as if after zero bytes."""
+    codes = texts.bytes.astype(np.int64)
     grams = codes.copy()
     for back in range(1, ORDER):
-        grams[back:] |= codes[:-back] << (6 * back)
+        grams[back:] |= codes[:-back] << (8 * back)
     for after in range(ORDER - 1):  # no n-gram reaches into the text before
         at = texts.starts + after
-        at = at[at < texts.ends]
-        grams[at] &= (1 << 6 * (after + 1)) - 1
+        at = at[at <= texts.ends]
+        grams[at] = _last(grams[at], after + 1)
     return grams
 
 
@@ -84,19 +99,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         langs = batch.column("lang")
         for lang in set(langs.to_pylist()):
-            texts = Texts(batch.column("text").filter(pc.equal(langs, lang) if lang is not None else langs.is_null()))
-            found, n = np.unique(_packed(texts), return_counts=True)
+            column = batch.column("text").filter(pc.equal(langs, lang) if lang is not None else langs.is_null())
+            column = column.filter(pa.array(teaches(Texts(column))))
+            if not len(column):
+                continue
+            texts = Texts(column)
+            at, found = pd.factorize(_packed(texts))
+            owner = np.repeat(np.arange(texts.count), texts.ends - texts.starts + 1)
+            n = np.bincount(pd.unique(owner * len(found) + at) % len(found), minlength=len(found))
             before, m = totals.get(lang, (found[:0], n[:0]))
-            grams, at = np.unique(np.concatenate([before, found]), return_inverse=True)
-            totals[lang] = grams, np.bincount(at, np.concatenate([m, n])).astype(np.int64)
+            at, grams = pd.factorize(np.concatenate([before, found]))
+            totals[lang] = grams, np.bincount(at, np.concatenate([m, n]), len(grams)).astype(np.int64)
     for lang, (grams, n) in totals.items():
         yield pa.record_batch([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(n)], ["lang", "gram", "n"])
 
 
 def count_grams(documents: DataFrame) -> DataFrame:
-    """Occurrences of every n-gram per language over all documents: lang, gram, n."""
+    """How many documents beside one have each n-gram, per language, among those that teach: lang, gram, n."""
     counts = documents.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
-    return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return counts.groupBy("lang", "gram").agg((F.sum("n") - 1).alias("n")).where("n > 0")
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -108,32 +129,48 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.clip([0, *(k - (k + 1) * y * n[k] / n[k - 1] for k in (1, 2, 3))], [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
 
 
+def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value stands in an ascending array, and whether it is there."""
+    if not len(ordered):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return at, ordered[at] == values
+
+
 class KneserNey:
-    """Log probabilities of the next class after every context seen, as one row of 64 a context."""
+    """Log probabilities of the last byte of n-grams after the others.
+
+    Each order has its n-grams in ascending order with their values, and their
+    contexts with what these leave to the order below.
+    """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        rows = np.full((1, CLASSES), 1.0 / CLASSES)
-        row_of = np.zeros(1, np.int64)
+        self.orders: list = []
         for order in range(1, ORDER + 1):
             if order == ORDER:
                 own, n = grams, counts
-            else:  # how many different classes precede the shorter n-gram
-                longer = np.unique(grams & ((1 << 6 * (order + 1)) - 1))
-                own, n = np.unique(longer & ((1 << 6 * order) - 1), return_counts=True)
-            contexts, at = np.unique(own >> 6, return_inverse=True)
+            else:  # how many different bytes precede the shorter n-gram
+                own, n = np.unique(_last(np.unique(_last(grams, order + 1)), order), return_counts=True)
+            contexts, at = np.unique(own >> 8, return_inverse=True)
             cut = _discounts(n)[np.minimum(n, 3)]
             total = np.bincount(at, n)
-            below = rows[row_of[contexts & (len(row_of) - 1)]]
-            fresh = below * (np.bincount(at, cut) / total)[:, None]
-            fresh[at, own & 63] += (n - cut) / total[at]
-            wider = np.tile(row_of, CLASSES) if order > 1 else row_of.copy()
-            wider[contexts] = len(rows) + np.arange(len(contexts))
-            rows, row_of = np.concatenate([rows, fresh]), wider
-        self.rows, self.row_of = np.log(rows).astype(np.float32), row_of.astype(np.int32)
+            rest = np.bincount(at, cut) / total
+            values = np.log((n - cut) / total[at] + rest[at] * np.exp(self.logs(own)))
+            self.orders.append((own, values.astype(np.float32), contexts, np.log(rest).astype(np.float32)))
 
     def logs(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of the last class of each n-gram after the others."""
-        return self.rows[self.row_of[grams >> 6], grams & 63]
+        """By the longest end of each n-gram that is known."""
+        out, open_ = np.zeros(len(grams)), np.arange(len(grams))
+        for order in range(len(self.orders), 0, -1):
+            own, values, contexts, rest = self.orders[order - 1]
+            ends = _last(grams[open_], order)
+            at, known = _find(own, ends)
+            out[open_[known]] += values[at[known]]
+            open_, ends = open_[~known], ends[~known]
+            at, known = _find(contexts, ends >> 8)
+            out[open_[known]] += rest[at[known]]
+        out[open_] -= np.log(256)
+        return out
 
 
 def mean_log(models: dict, texts: Texts) -> np.ndarray:
@@ -141,24 +178,28 @@ def mean_log(models: dict, texts: Texts) -> np.ndarray:
 
     A sound text in two languages so gets no worse a value than its halves would.
     """
-    grams = _packed(texts)
+    at, grams = pd.factorize(_packed(texts))
+    order = np.argsort(grams)  # ascending n-grams are found faster
+    place = np.empty(len(grams), np.int64)
+    place[order] = np.arange(len(grams))
+    at, grams = place[at], grams[order]
     sizes = texts.ends - texts.starts + 1
     pieces = -(-sizes // STRETCH)
     first = np.cumsum(pieces) - pieces
     starts = np.repeat(texts.starts, pieces) + STRETCH * (np.arange(pieces.sum()) - np.repeat(first, pieces))
-    best = np.max([np.add.reduceat(model.logs(grams), starts, dtype=np.float64) for model in models.values()], axis=0)
+    best = np.max([np.add.reduceat(model.logs(grams)[at], starts) for model in models.values()], axis=0)
     return np.add.reduceat(best, first) / sizes
 
 
 def _models(counts: DataFrame) -> dict:
-    """One model for each language."""
+    """One model for each language; one that knows nothing if there is none."""
     grams = counts.orderBy("lang", "gram").toArrow()
     langs = grams.column("lang").to_pandas()
     out = {}
     for lang in langs.unique():
         own = (langs.isna() if lang is None else langs == lang).to_numpy()
         out[lang] = KneserNey(grams.column("gram").to_numpy()[own], grams.column("n").to_numpy()[own])
-    return out
+    return out or {None: KneserNey(np.zeros(0, np.int64), np.zeros(0, np.int64))}
 
 
 def perplexities(documents: DataFrame, counts: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -184,7 +225,7 @@ def quality_rules(documents: DataFrame, key: str = "doc_id", reach: float = 3.0)
     no documents give no rows. Other columns are ignored.
     """
     scored = perplexities(documents, count_grams(documents), key)
-    scored = scored.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+    scored = scored.withColumn("base_failed", fails_base(F.col("n_words"), F.col("n_repeat_words")))
     quartiles = F.percentile_approx(F.when(~F.col("base_failed"), F.log("perplexity")), [0.25, 0.75], 1000)
     bands = scored.groupBy("lang").agg(quartiles.alias("q")).collect()  # a row for each language
     within = F.lit(False)

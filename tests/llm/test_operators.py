@@ -73,10 +73,25 @@ def test_quality_rules_equal_plain_counts(documents):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == want
 
 
-def test_kneser_ney_rows_are_distributions():
-    grams, counts = np.unique(np.random.default_rng(1).integers(0, 1 << 24, 5000), return_counts=True)
+def test_kneser_ney_values_are_distributions():
+    rng = np.random.default_rng(1)
+    letters = rng.integers(97, 103, (5000, perplexity.ORDER))
+    grams, counts = np.unique((letters << 8 * np.arange(perplexity.ORDER)).sum(axis=1), return_counts=True)
     model = perplexity.KneserNey(grams, counts)
-    assert np.allclose(np.exp(model.rows.astype(float)).sum(axis=1), 1, atol=1e-4)
+    contexts = np.concatenate([grams[:200] >> 8, rng.integers(0, 1 << 8 * (perplexity.ORDER - 1), 200), [0]])
+    values = model.logs(((contexts[:, None] << 8) + np.arange(256)).ravel()).reshape(-1, 256)
+    assert np.allclose(np.exp(values).sum(axis=1), 1, atol=1e-4)
+
+
+def test_perplexity_rejects_words_with_stray_symbols(spark):
+    # Made-up prose, and the same kind of prose deliberately corrupted.
+    rng = random.Random(5)
+    parts = ["the", "ing", "er", "on", "an", "re", "ti", "es", "or", "ha", "st", "ed"]
+    prose = lambda ends: " ".join("".join(rng.choice(parts) for _ in range(rng.randint(1, 4))) + rng.choice(ends) for _ in range(rng.randint(60, 200)))
+    rows = [(k, prose(["&&&", "$$$", "%%%", "***", ""] if k % 10 == 0 else ["", "", "", "", ",", "."]), "en") for k in range(400)]
+    kept = dict(perplexity.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).select("doc_id", "kept").collect())
+    assert not any(kept[k] for k in range(0, 400, 10))
+    assert sum(kept.values()) >= 350
 
 
 def test_exact_duplicates_equal_a_grouping(documents):
