@@ -9,10 +9,12 @@ text's slots are full, so long texts cost little more than their shingles.
 
 Bands of four slots bring similar texts together. A bucket's texts are compared with
 its head, the one that shares most buckets with others and so is likely to be what
-the others were copied from. Then a few more heads a round meet those texts of the
-bucket that no links have joined to them yet, until a round finds no link. So the
-comparisons grow with a bucket's texts, not with their pairs. Signatures rule out
-what is far apart; the rest is decided by the exact overlap of the multisets.
+the others were copied from. Then more heads, four times as many each round, meet
+those texts of the bucket that no links have joined to them yet, until every bucket
+has one class left or all of its texts have been heads. So the comparisons grow with
+a bucket's texts where links join them, and with their pairs where they stay apart.
+Signatures rule out what is far apart; the rest is decided by the exact overlap of
+the multisets.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from regstream.sources.tables import read_table
 SHINGLE = 5
 SLOTS, ROWS = 96, 4  # 24 bands; at a similarity of 0.8 all of them miss in 3 of a million pairs
 LEAST = 0.68  # agreement of signatures from which texts are compared; 0.8 is three deviations above
-HEADS = 4
+HEADS = 1024  # of a bucket in one round at most, which bounds the lists of heads; further rounds take the others
 _UNIT = 2.0**-53
 
 
@@ -164,22 +166,20 @@ def _classes(documents: DataFrame, threshold: float) -> DataFrame:
     texts = stored(documents.join(ranks.select("text_id"), "text_id").groupBy("text_id").agg(F.min("text").alias("text")).repartition(parts, "text_id"))
     links = tried = members.select("text_id", F.col("text_id").alias("head")).where(F.lit(False))
     classes, count = members.select("text_id", "class").where(F.lit(False)), 1
-    while True:
+    while not members.isEmpty():
         heads = stored(_heads(members, count))
         apart = _apart(members, heads)
         pairs = stored(apart.join(tried, ["text_id", "head"], "left_anti"))
         near = stored(_similar(pairs, sketches, texts, threshold))
-        found = not near.isEmpty()
-        if not found and count > 1:
-            return classes
-        if found:
+        if not near.isEmpty():
             links = links.union(near)
             classes = components(links)
-        tried, count = tried.union(pairs), HEADS
+        tried, count = tried.union(pairs), min(4 * count, HEADS)
         rest = members.drop("class").join(heads.select("bucket", F.col("head").alias("text_id")), ["bucket", "text_id"], "left_anti")
         rest = rest.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
         open_ = rest.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
         members = stored(rest.join(open_, "bucket", "left_semi").select("text_id", "bucket", "rank", "class"))
+    return classes
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -209,7 +209,7 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.8, key: str = "do
     are near only if their words are equal; NULL and empty texts are equal; a NULL
     key is greater than all others; no documents give no rows. Texts are told apart
     by a 64-bit hash. Similar texts share ten buckets on average; a link is missed
-    only if no head brings it up in any of them.
+    only if they share none or their signatures agree too little.
     """
     texts = documents.select(text_id().alias("text_id"), key, "text")
     classes = _classes(texts.select("text_id", "text"), threshold)

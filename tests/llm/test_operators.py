@@ -135,6 +135,15 @@ def test_near_duplicates_share_a_class(documents):
     assert rows[again[0]].class_id == (5 if (size - 4) / (size - 2) >= 0.8 else again[0])
 
 
+def test_a_near_pair_among_many_texts_of_one_template_is_found(spark):
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    template = words("t", 160)
+    rows = [(k, " ".join(template + words(f"own{k}x", 30))) for k in range(300)]
+    rows += [(k, " ".join(template[:150] + words("pair", 32) + words(f"end{k}x", 8))) for k in (300, 301)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("class_size > 1")
+    assert sorted(r.doc_id for r in found.collect()) == [300, 301]
+
+
 def test_mix_meets_targets_and_limits(documents):
     rows = mixing.mix_plan(documents).collect()
     assert rows == mixing.mix_plan(documents).collect()
