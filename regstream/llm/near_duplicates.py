@@ -33,7 +33,7 @@ from regstream.sources.tables import read_table
 
 SHINGLE = 5
 SLOTS, ROWS = 96, 4  # 24 bands; at a similarity of 0.8 all of them miss in 3 of a million pairs
-LEAST = 0.68  # agreement of signatures from which texts are compared; 0.8 is three deviations above
+LEAST = 0.6  # agreement of signatures from which texts are compared; at a similarity of 0.8 about 3 in a million pairs agree less
 HEADS = 1024  # of a bucket in one round at most, which bounds the lists of heads; further rounds take the others
 _UNIT = 2.0**-53
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -135,6 +136,11 @@ def test_near_duplicates_share_a_class(documents):
     assert rows[again[0]].class_id == (5 if (size - 4) / (size - 2) >= 0.8 else again[0])
 
 
+def test_signatures_rule_out_few_similar_pairs():
+    n = near_duplicates.SLOTS
+    assert sum(comb(n, k) * 0.8**k * 0.2 ** (n - k) for k in range(n) if k / n < near_duplicates.LEAST) < 1e-5
+
+
 def test_a_near_pair_among_many_texts_of_one_template_is_found(spark):
     words = lambda name, n: [f"{name}{k}" for k in range(n)]
     template = words("t", 160)
