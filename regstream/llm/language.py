@@ -83,16 +83,16 @@ class SuffixAutomaton:
 def language_samples(documents: DataFrame, size: int) -> dict[str, bytes]:
     """Up to `size` bytes of whole texts of each language, or the start of one where none is as short.
 
-    About a hundred texts a language, chosen by a hash, come to the driver.
+    About a hundred different texts a language, those with the least hashes, come to the driver.
     """
     known = documents.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    counts = known.groupBy("lang").count().orderBy("lang").collect()
-    share = F.lit(0.0)
+    order = F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    counts = known.select("lang", order.alias("order")).distinct().groupBy("lang").count().orderBy("lang").collect()
+    below = F.lit(0)
     for lang, n in counts:
-        share = F.when(F.col("lang") == lang, min(1.0, 120 / n)).otherwise(share)
-    order = F.xxhash64("text")
+        below = F.when(F.col("lang") == lang, F.lit((1 << 62) * min(120, n) // n)).otherwise(below)
     short = F.when(F.octet_length("text") <= size, F.col("text")).otherwise(F.substring("text", 1, size))
-    chosen = known.where(F.pmod(order, F.lit(1 << 20)) < share * (1 << 20)).select("lang", short.alias("text"), order.alias("order"))
+    chosen = known.where(order < below).select("lang", short.alias("text"), order.alias("order"))
     rows = sorted(chosen.distinct().collect(), key=lambda r: (r.lang, len(r.text.encode()) >= size, r.order, r.text))
     out = {lang: b"" for lang, _ in counts}
     for lang, text, _ in rows:

@@ -173,6 +173,11 @@ def plain_spans(text):
     return ",".join(f"{rules[k][0]}:{a}:{b}" for a, k, b in sorted(found))
 
 
+def test_a_language_of_many_copies_has_a_sample(spark):
+    copies = spark.range(60_000).select(F.concat(F.lit("texte "), (F.col("id") % 20).cast("string")).alias("text"), F.lit("fr").alias("lang"))
+    assert len(language.language_samples(copies, 40_000)["fr"].splitlines()) == 20
+
+
 def test_strict_personal_data_equals_plain_rules(documents):
     texts = dict(documents.select("doc_id", "text").collect())
     for row in personal_data.personal_data(documents).collect():
