@@ -5,7 +5,7 @@ Each stage is written as Parquet under the shared checkpoint folder and read aga
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regstream.llm.byte_pairs import default_vocabulary, encode, read_ranks
@@ -37,9 +37,18 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, least=1.0)
 
 
+def in_order(docs: DataFrame) -> DataFrame:
+    """The rows of a stored table with `place`: their doc_id and their position (from 0) in the order of writing."""
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    before = F.sum("n").over(Window.orderBy("file")) - F.col("n")  # one row for each file
+    starts = rows.groupBy("file").agg(F.count("*").alias("n")).select("file", before.alias("start"))
+    place = F.struct("doc_id", (F.col("start") + F.col("row")).alias("position"))
+    return rows.join(F.broadcast(starts), "file").select(place.alias("place"), "text")
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document of the mix: doc_id, ids, n_tokens."""
-    return encode(docs, read_ranks(default_vocabulary())).withColumn("n_tokens", F.size("ids"))
+    """The token ids of each document of the stored mix, and its position in training: doc_id, position, ids, n_tokens."""
+    return encode(in_order(docs), read_ranks(default_vocabulary()), "place").select("place.*", "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [

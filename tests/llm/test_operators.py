@@ -12,6 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from regstream.llm import additive_quality, byte_pairs, chat, exact_dedup, language, mixing, near_duplicates, perplexity, personal_data, toxicity
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -173,6 +174,15 @@ def plain_spans(text):
     return ",".join(f"{rules[k][0]}:{a}:{b}" for a, k, b in sorted(found))
 
 
+def test_tokens_keep_the_order_of_the_mix(spark, documents, tmp_path):
+    path = str(tmp_path / "mix")
+    mixing.mix_documents(documents, least=1.0).write.option("maxRecordsPerFile", 20).parquet(path)
+    want = [r.doc_id for r in mixing.mix_documents(documents, least=1.0).collect()]
+    rows = corpus_pipeline.tokenize(spark, spark.read.parquet(path), "").orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(len(want)))
+    assert [r.doc_id for r in rows] == want
+
+
 def test_a_language_of_many_copies_has_a_sample(spark):
     copies = spark.range(60_000).select(F.concat(F.lit("texte "), (F.col("id") % 20).cast("string")).alias("text"), F.lit("fr").alias("lang"))
     assert len(language.language_samples(copies, 40_000)["fr"].splitlines()) == 20
