@@ -142,13 +142,13 @@ def test_signatures_rule_out_few_similar_pairs():
     assert sum(comb(n, k) * 0.8**k * 0.2 ** (n - k) for k in range(n) if k / n < near_duplicates.LEAST) < 1e-5
 
 
-def test_a_near_pair_among_many_texts_of_one_template_is_found(spark):
+def test_near_pairs_among_many_texts_of_one_template_are_found(spark):
     words = lambda name, n: [f"{name}{k}" for k in range(n)]
-    template = words("t", 160)
-    rows = [(k, " ".join(template + words(f"own{k}x", 30))) for k in range(300)]
-    rows += [(k, " ".join(template[:150] + words("pair", 32) + words(f"end{k}x", 8))) for k in (300, 301)]
+    template = words("t", 194)
+    rows = [(k, " ".join(template + words(f"own{k}x", 26))) for k in range(400)]
+    rows += [(k, " ".join(template + words(f"pair{k // 2}x", 4) + words(f"end{k}x", 22))) for k in range(400, 416)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("class_size > 1")
-    assert sorted(r.doc_id for r in found.collect()) == [300, 301]
+    assert sorted(r.doc_id for r in found.collect()) == list(range(400, 416))
 
 
 def test_mix_meets_targets_and_limits(documents):
