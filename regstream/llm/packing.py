@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from regstream.llm.textbatch import Texts, hash_pieces, slices
+from regstream.llm.textbatch import WHITE, Texts, hash_pieces, slices
 from regstream.sources.tables import read_table
 
 WINDOW = 4096
@@ -35,32 +36,55 @@ COLUMNS = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
 Piece = tuple[int, int, np.ndarray]  # a document's place in the block, the ids before the piece, and its ids
 
 
+def tokenized_apart(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """UTF-8 text in lower case, and the starts and lengths of pieces whose ids don't depend on what is around them.
+
+    The tokenizer splits at white space and where letters begin or end, but for an apostrophe's
+    ending. Characters before one beyond ASCII stay as they are, since it may combine with them.
+    """
+    ascii_next = np.append(data[1:] < 128, True)
+    data = data + np.uint8(32) * ((data >= 65) & (data <= 90) & ascii_next)
+    letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+    white = WHITE[data]
+    between = (letter[:-1] != letter[1:]) & (data[:-1] < 128) & ascii_next[:-1] & (data[:-1] != 39)
+    between |= white[:-1] != white[1:]
+    edges = np.flatnonzero(np.concatenate([[True], between, [True]]))
+    starts, lengths = edges[:-1], np.diff(edges)
+    inside = ~white[starts]
+    return data, starts[inside], lengths[inside]
+
+
 class WordEncoder:
-    """Ids of whole texts, looked up by their words between white space, each encoded once."""
+    """Ids of whole texts, looked up by pieces of about a word, each encoded once."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        self.model = self.tokenizer.model
         self.known: dict[int, list[int]] = {}
 
+    def ids(self, piece: str) -> list[int]:
+        if piece.isascii() and piece.isalpha():  # one word, on which the steps before the model change nothing
+            return [token.id for token in self.model.tokenize(piece)]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """For each text its ids and the end of the document."""
         texts = Texts(column)
-        starts, lengths = texts.words()
-        code, words = pd.factorize(hash_pieces(texts.bytes, starts, lengths))
+        lower, starts, lengths = tokenized_apart(texts.bytes)
+        code, words = pd.factorize(hash_pieces(lower, starts, lengths))
         first = np.empty(len(words), np.int64)
         first[code[::-1]] = np.arange(len(code))[::-1]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         keys = words.tolist()
         fresh = [k for k, key in enumerate(keys) if key not in self.known]
-        data = texts.bytes.tobytes()
+        data = lower.tobytes()
         spans = zip(starts[first[fresh]].tolist(), lengths[first[fresh]].tolist(), strict=True)
-        found = self.tokenizer.encode_batch_fast([data[a : a + n].decode() for a, n in spans], add_special_tokens=False)
-        self.known.update((keys[k], encoding.ids) for k, encoding in zip(fresh, found, strict=True))
+        self.known.update((keys[k], self.ids(data[a : a + n].decode())) for k, (a, n) in zip(fresh, spans, strict=True))
         ids = [self.known[key] for key in keys]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((x for word in ids for x in word), np.uint32, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
         count = sizes[code]
         ends = np.append(0, np.cumsum(count))
         stream = flat[np.repeat((np.cumsum(sizes) - sizes)[code] - ends[:-1], count) + np.arange(ends[-1])]
