@@ -8,13 +8,12 @@ weighted Jaccard similarity. Points are drawn only up to the time by which a
 text's slots are full, so long texts cost little more than their shingles.
 
 Bands of four slots bring similar texts together. A bucket's texts are compared with
-its head, the one that shares most buckets with others and so is likely to be what
-the others were copied from. Then more heads, four times as many each round, meet
-those texts of the bucket that no links have joined to them yet, until every bucket
-has one class left or all of its texts have been heads. So the comparisons grow with
-a bucket's texts where links join them, and with their pairs where they stay apart.
-Signatures rule out what is far apart; the rest is decided by the exact overlap of
-the multisets.
+a few heads, first the one that shares most buckets with others and so is likely to be
+what the others were copied from. Links to heads join large groups at little cost.
+Buckets that still hold several classes are finished by their texts' rarest shingles:
+two texts above the threshold must share one of them, so texts that have only a common
+template in common are never paired. Signatures rule out what is far apart; the rest is
+decided by the exact overlap of the multisets.
 """
 
 from __future__ import annotations
@@ -34,7 +33,9 @@ from regstream.sources.tables import read_table
 SHINGLE = 5
 SLOTS, ROWS = 96, 4  # 24 bands; at a similarity of 0.8 all of them miss in 3 of a million pairs
 LEAST = 0.6  # agreement of signatures from which texts are compared; at a similarity of 0.8 about 3 in a million pairs agree less
-HEADS = 1024  # of a bucket in one round at most, which bounds the lists of heads; further rounds take the others
+HEADS = (1, 4)  # of a bucket in each round, at most
+FREQUENT = 8  # texts that have a shingle; below, shingles count as equally rare
+BROADCAST_ROWS = 1_000_000  # of two numbers each
 _UNIT = 2.0**-53
 
 
@@ -154,6 +155,46 @@ def _apart(members: DataFrame, heads: DataFrame) -> DataFrame:
     return met.select("text_id", F.explode(others["head"]).alias("head"))
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text; a further copy of one counts as another shingle."""
+    for batch in slices(batches):
+        hashes, owner = shingles(Texts(batch.column("text")))
+        order = np.lexsort((hashes, owner))
+        hashes, owner = hashes[order], owner[order]
+        fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]
+        copy = np.arange(len(hashes)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+        rows = pa.array(owner)
+        size = np.bincount(owner, minlength=batch.num_rows)[owner]
+        shingle = mix(hashes + mix(copy.astype(np.uint64))).view(np.int64)
+        yield pa.record_batch([batch.column("text_id").take(rows), batch.column("class").take(rows), pa.array(size), pa.array(shingle)], ["text_id", "class", "size", "shingle"])
+
+
+def sharing_rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs among `texts` (text_id, class, text) of different classes that can be similar enough: text_id, head.
+
+    In an order of shingles common to all texts, rare ones first, two texts above the threshold
+    share one within the first shingles of each: so many that those after them are too few.
+    """
+    shingle_rows = texts.select("text_id", "class", "text").mapInArrow(_elements, "text_id long, class long, size long, shingle long")
+    frequent = stored(shingle_rows.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") >= FREQUENT))
+    few = frequent.count() <= BROADCAST_ROWS
+    known = shingle_rows.join(F.broadcast(frequent) if few else frequent, "shingle", "left")
+    first = F.slice(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "shingle"))), 1, _first(threshold))
+    rows = stored(known.groupBy("text_id", "class", "size").agg(first.alias("first")).select("text_id", "class", "size", F.posexplode("first.shingle").alias("place", "shingle")))
+    both = 2 * threshold / (1 + threshold)  # of the texts' mean size must be common
+    a, b = rows.where(F.col("place") < _first(both)).alias("a"), rows.alias("b")
+    ordered = F.struct("a.size", "a.text_id") < F.struct("b.size", "b.text_id")
+    left = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
+    enough = left >= both / 2 * (F.col("a.size") + F.col("b.size")) - 1e-6
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") != F.col("b.class")) & ordered & enough)
+    return met.select(F.col("a.text_id").alias("text_id"), F.col("b.text_id").alias("head")).distinct()
+
+
+def _first(share: float) -> Column:
+    """How many of a text's first shingles must hold a common one if `share` of all are common."""
+    return (F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1).cast("int")
+
+
 def _classes(documents: DataFrame, threshold: float) -> DataFrame:
     """The class of each text among `documents` (text_id, text) that has similar ones: text_id, class."""
     sketches = stored(documents.mapInArrow(_sketches, "text_id long, sketch binary, buckets array<long>").distinct())
@@ -164,22 +205,17 @@ def _classes(documents: DataFrame, threshold: float) -> DataFrame:
     members = stored(shared.select("text_id", "bucket").join(ranks, "text_id").withColumn("class", F.col("text_id")))
     sketches = stored(sketches.select("text_id", "sketch").join(ranks, "text_id").select("text_id", "sketch"))
     texts = stored(documents.join(ranks.select("text_id"), "text_id").groupBy("text_id").agg(F.min("text").alias("text")).repartition(parts, "text_id"))
-    links = tried = members.select("text_id", F.col("text_id").alias("head")).where(F.lit(False))
-    classes, count = members.select("text_id", "class").where(F.lit(False)), 1
-    while not members.isEmpty():
+    links = None
+    for count in HEADS:
         heads = stored(_heads(members, count))
-        apart = _apart(members, heads)
-        pairs = stored(apart.join(tried, ["text_id", "head"], "left_anti"))
-        near = stored(_similar(pairs, sketches, texts, threshold))
-        if not near.isEmpty():
-            links = links.union(near)
-            classes = components(links)
-        tried, count = tried.union(pairs), min(4 * count, HEADS)
-        rest = members.drop("class").join(heads.select("bucket", F.col("head").alias("text_id")), ["bucket", "text_id"], "left_anti")
-        rest = rest.join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+        near = stored(_similar(stored(_apart(members, heads)), sketches, texts, threshold))
+        links = near if links is None else links.union(near)
+        classes = components(links)
+        rest = members.drop("class").join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
         open_ = rest.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
         members = stored(rest.join(open_, "bucket", "left_semi").select("text_id", "bucket", "rank", "class"))
-    return classes
+    pairs = stored(sharing_rare_shingles(texts.join(members.select("text_id", "class").distinct(), "text_id"), threshold))
+    return components(links.union(_similar(pairs, sketches, texts, threshold)))
 
 
 def components(links: DataFrame) -> DataFrame:
