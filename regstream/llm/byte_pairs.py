@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regstream.llm.textbatch import Texts, hash_pieces, mix, slices
 from regstream.sources.tables import read_table
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
@@ -42,11 +42,11 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 def _kinds() -> np.ndarray:
     """Kind of every code point."""
     out = np.full(0x110000, OTHER, np.uint8)
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", SPACE)):
-        for found in regex.finditer(pattern, everything):
-            a, b = found.span()
-            out[ord(everything[a]) : ord(everything[b - 1]) + 1] = kind
+    for first in range(0, len(out), 4096):
+        characters = "".join(map(chr, range(first, first + 4096)))
+        for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", SPACE)):
+            for found in regex.finditer(pattern, characters):
+                out[first + found.start() : first + found.end()] = kind
     return out
 
 

@@ -1,6 +1,6 @@
 """Whole texts of an Arrow batch as flat numpy arrays, so that per-character work is vectorised.
 
-A batch is cut into slices of a few megabytes of text (a longer text is a slice
+A batch is cut into slices of about a megabyte of text (a longer text is a slice
 of its own), which bounds the memory of the arrays without cutting any text.
 A NULL text counts as an empty one.
 """
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 WHITE = np.zeros(256, bool)
 WHITE[[32, *range(9, 14)]] = True
 
