@@ -40,7 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def in_order(docs: DataFrame) -> DataFrame:
     """The rows of a stored table with `place`: their doc_id and their position (from 0) in the order of writing."""
     rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
-    before = F.sum("n").over(Window.orderBy("file")) - F.col("n")  # one row for each file
+    number = F.regexp_extract("file", r"^part-(\d+)", 1).cast("int")  # file names in order of text go wrong beyond 99,999
+    before = F.sum("n").over(Window.orderBy(number, "file")) - F.col("n")  # one row for each file
     starts = rows.groupBy("file").agg(F.count("*").alias("n")).select("file", before.alias("start"))
     place = F.struct("doc_id", (F.col("start") + F.col("row")).alias("position"))
     return rows.join(F.broadcast(starts), "file").select(place.alias("place"), "text")
