@@ -8,8 +8,8 @@ weighted Jaccard similarity. Points are drawn only up to the time by which a
 text's slots are full, so long texts cost little more than their shingles.
 
 Bands of four slots bring similar texts together. A bucket's texts are compared with
-a few heads, first the one that shares most buckets with others and so is likely to be
-what the others were copied from. Links to heads join large groups at little cost.
+a few heads, which share many buckets with others and so are likely to be what the others
+were copied from. Links to heads join large groups at little cost.
 Buckets that still hold several classes are finished by their texts' rarest shingles:
 two texts above the threshold must share one of them, so texts that have only a common
 template in common are never paired. Signatures rule out what is far apart; the rest is
@@ -33,7 +33,7 @@ from regstream.sources.tables import read_table
 SHINGLE = 5
 SLOTS, ROWS = 96, 4  # 24 bands; at a similarity of 0.8 all of them miss in 3 of a million pairs
 LEAST = 0.6  # agreement of signatures from which texts are compared; at a similarity of 0.8 about 3 in a million pairs agree less
-HEADS = (1, 4)  # of a bucket in each round, at most
+HEADS = 4  # of a bucket, at most
 FREQUENT = 8  # texts that have a shingle; below, shingles count as equally rare
 BROADCAST_ROWS = 1_000_000  # of two numbers each
 _UNIT = 2.0**-53
@@ -148,7 +148,7 @@ def _heads(members: DataFrame, count: int) -> DataFrame:
 
 
 def _apart(members: DataFrame, heads: DataFrame) -> DataFrame:
-    """Each text beside the heads of its buckets that belong to another class: text_id, head, every pair once."""
+    """Each text beside the heads of its buckets that belong to another class: text_id, head."""
     lists = heads.groupBy("bucket").agg(F.collect_list(F.struct("head", "head_class")).alias("heads"))
     met = members.join(lists, "bucket").groupBy("text_id", "class").agg(F.flatten(F.collect_set("heads")).alias("heads"))
     others = F.array_distinct(F.filter("heads", lambda h: h["head_class"] != F.col("class")))
@@ -205,16 +205,11 @@ def _classes(documents: DataFrame, threshold: float) -> DataFrame:
     members = stored(shared.select("text_id", "bucket").join(ranks, "text_id").withColumn("class", F.col("text_id")))
     sketches = stored(sketches.select("text_id", "sketch").join(ranks, "text_id").select("text_id", "sketch"))
     texts = stored(documents.join(ranks.select("text_id"), "text_id").groupBy("text_id").agg(F.min("text").alias("text")).repartition(parts, "text_id"))
-    links = None
-    for count in HEADS:
-        heads = stored(_heads(members, count))
-        near = stored(_similar(stored(_apart(members, heads)), sketches, texts, threshold))
-        links = near if links is None else links.union(near)
-        classes = components(links)
-        rest = members.drop("class").join(classes, "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
-        open_ = rest.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-        members = stored(rest.join(open_, "bucket", "left_semi").select("text_id", "bucket", "rank", "class"))
-    pairs = stored(sharing_rare_shingles(texts.join(members.select("text_id", "class").distinct(), "text_id"), threshold))
+    links = stored(_similar(stored(_apart(members, stored(_heads(members, HEADS)))), sketches, texts, threshold))
+    rest = members.drop("class").join(components(links), "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
+    open_ = rest.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    members = stored(rest.join(open_, "bucket", "left_semi").select("text_id", "class").distinct())
+    pairs = stored(sharing_rare_shingles(texts.join(members, "text_id"), threshold))
     return components(links.union(_similar(pairs, sketches, texts, threshold)))
 
 
