@@ -19,41 +19,45 @@ from regstream.functions.text import iso_timestamp, latin1_text, to_second, utf8
 JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
+END = "end of payload"
+
+
 def _parsed(text: Column, payload: T.StructType) -> Column:
-    """`text` parsed as a field of a larger object whose last field tells that the text was one complete value.
+    """`text` parsed as the first of two elements of an array, of which the second holds a hash of the text.
 
-    Text fields are read as variants, which keep the JSON type.
+    If that is not where the array's second and last element should be, the text was not
+    one complete value. Text fields are read as variants, which keep the JSON type.
     """
     as_variant = lambda f: T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
-    schema = T.StructType(
-        [
-            T.StructField("payload", T.StructType([as_variant(f) for f in payload])),
-            T.StructField("complete", T.BooleanType()),
-        ]
-    )
-    return F.from_json(F.concat(F.lit('{"payload":'), text, F.lit(',"complete":true}')), schema, JSON_OPTIONS)
+    element = T.StructType([*(as_variant(f) for f in payload), T.StructField(END, T.LongType())])
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.from_json(marked, T.ArrayType(element), JSON_OPTIONS)
+
+
+def _is_object(parsed: Column, text: Column) -> Column:
+    """True when `_parsed` found one complete object in `text`."""
+    ended = (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))[END] == F.xxhash64(text))
+    return F.coalesce(ended & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object and nothing else (NULL or '' are not)."""
-    parsed = _parsed(text, T.StructType([T.StructField("_", T.StringType())]))
-    return F.coalesce(parsed["complete"] & parsed["payload"].isNotNull(), F.lit(False))
+    return _is_object(_parsed(text, T.StructType([])), text)
 
 
-def _typed(parsed: Column, schema: T.StructType) -> Column:
+def _typed(parsed: Column, text: Column, schema: T.StructType) -> Column:
     """The payload of a `_parsed` value under `schema`; NULL unless it is one complete object."""
 
     def field(f: T.StructField) -> Column:
-        value = parsed["payload"][f.name]
+        value = F.get(parsed, F.lit(0))[f.name]
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string")) if isinstance(f.dataType, T.StringType) else value
 
-    is_object = parsed["complete"] & parsed["payload"].isNotNull()
-    return F.when(is_object, F.struct(*(field(f).alias(f.name) for f in schema)))
+    return F.when(_is_object(parsed, text), F.struct(*(field(f).alias(f.name) for f in schema)))
 
 
 def parse_fields(text: Column, schema: T.StructType) -> Column:
     """The flat JSON object in `text` under `schema`, as `with_parsed` gives it, for few fields."""
-    return _typed(_parsed(text, schema), schema)
+    return _typed(_parsed(text, schema), text, schema)
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -71,7 +75,7 @@ def with_parsed(df: DataFrame, text: Column, schema: T.StructType, name: str = "
     parsing work.
     """
     rows = df.select("*", F.inline(F.array(F.struct(_parsed(text, schema).alias("_json")))))
-    return rows.select(*df.columns, _typed(F.col("_json"), schema).alias(name))
+    return rows.select(*df.columns, _typed(F.col("_json"), text, schema).alias(name))
 
 
 def with_raw_text(records: DataFrame, charset: str = "utf-8") -> DataFrame:
@@ -85,6 +89,12 @@ def with_raw_text(records: DataFrame, charset: str = "utf-8") -> DataFrame:
     return records.withColumn("raw_text", text)
 
 
+def _record_columns(keep: list[str] | None) -> tuple[list[str], list[str]]:
+    """The columns to carry along, and those of them that records have before parsing."""
+    keep = list(keep or [])
+    return keep, [name for name in keep if name != "is_object"]
+
+
 def parse_registrations(
     records: DataFrame, keep: list[str] | None = None, charset: str = "utf-8", fields: list[str] | None = None
 ) -> DataFrame:
@@ -92,14 +102,15 @@ def parse_registrations(
 
     `fields` limits parsing to the user fields a job needs (all 13 by default):
     the JSON is still scanned once, but only those values are converted.
-    `keep` names extra record columns to carry along (for example `value` or `topic`).
+    `keep` names extra record columns to carry along (for example `value` or `topic`);
+    `is_object` there tells whether the text is one complete JSON object.
     """
-    keep = list(keep or [])
+    keep, extra = _record_columns(keep)
     wanted = [f for f in schemas.USER_FIELD_NAMES if fields is None or f in fields]
     payload = T.StructType([schemas.REGISTRATION_PAYLOAD[f] for f in wanted])
     staged = with_parsed(
         with_raw_text(records, charset).select(
-            "partition", "offset", F.col("timestamp").alias("arrival_ts"), "raw_text", *keep
+            "partition", "offset", F.col("timestamp").alias("arrival_ts"), "raw_text", *extra
         ),
         F.col("raw_text"),
         payload,
@@ -110,6 +121,7 @@ def parse_registrations(
         else F.col(f"_payload.{name}").alias(name)
         for name in wanted
     ]
+    staged = staged.withColumn("is_object", F.col("_payload").isNotNull())
     parsed = staged.select("partition", "offset", "arrival_ts", "raw_text", *columns, *keep)
     if "registration_dttm" in wanted:
         parsed = parsed.withColumn("registration_ts", to_second("registration_dttm"))
@@ -118,14 +130,14 @@ def parse_registrations(
 
 
 def parse_sales(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per sale record: coordinates, raw text, sale_dt, price, user_id and sale_ts."""
-    keep = list(keep or [])
+    """One row per sale record: coordinates, raw text, sale_dt, price, user_id and sale_ts; `keep` as above."""
+    keep, extra = _record_columns(keep)
     staged = with_parsed(
-        with_raw_text(records).select("partition", "offset", F.col("timestamp").alias("arrival_ts"), "raw_text", *keep),
+        with_raw_text(records).select("partition", "offset", F.col("timestamp").alias("arrival_ts"), "raw_text", *extra),
         F.col("raw_text"),
         schemas.SALE_PAYLOAD,
     )
-    return staged.select(
+    return staged.withColumn("is_object", F.col("_payload").isNotNull()).select(
         "partition",
         "offset",
         "arrival_ts",
@@ -138,30 +150,34 @@ def parse_sales(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def payload_problem(value: Column, raw_text: Column) -> Column:
-    """First payload-level problem of a record, or NULL: null_value, empty, invalid_utf8, not_json."""
+def payload_problem(value: Column, raw_text: Column, is_object: Column | None = None) -> Column:
+    """First payload-level problem of a record, or NULL: null_value, empty, invalid_utf8, not_json.
+
+    `is_object` spares a second look at a text that is parsed already.
+    """
+    is_object = is_json_object(raw_text) if is_object is None else is_object
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(F.length(value) == 0, F.lit("empty"))
         .when(raw_text.isNull(), F.lit("invalid_utf8"))
-        .when(~is_json_object(raw_text), F.lit("not_json"))
+        .when(~is_object, F.lit("not_json"))
     )
 
 
-def registration_problem(value: Column, raw_text: Column) -> Column:
+def registration_problem(value: Column, raw_text: Column, is_object: Column | None = None) -> Column:
     """First reason a parsed registration cannot be counted, or NULL when it can."""
     return F.coalesce(
-        payload_problem(value, raw_text),
+        payload_problem(value, raw_text, is_object),
         F.when(F.col("id").isNull(), F.lit("no_id")).when(
             F.col("registration_dttm").isNull(), F.lit("bad_time")
         ),
     )
 
 
-def sale_problem(value: Column, raw_text: Column) -> Column:
+def sale_problem(value: Column, raw_text: Column, is_object: Column | None = None) -> Column:
     """First reason a parsed sale cannot be used, or NULL when it can."""
     return F.coalesce(
-        payload_problem(value, raw_text),
+        payload_problem(value, raw_text, is_object),
         F.when(F.col("user_id").isNull(), F.lit("no_user_id"))
         .when(F.col("sale_ts").isNull(), F.lit("bad_sale_dt"))
         .when(F.col("price").isNull(), F.lit("bad_price")),

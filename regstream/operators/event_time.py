@@ -77,6 +77,29 @@ def with_watermark(
     ).drop("_a", "_e", "_s", "_ins", "_prior")
 
 
+def record_breaking(
+    candidates: DataFrame, event_ts: str = "registration_ts", arrival_ts: str = "arrival_ts"
+) -> DataFrame:
+    """The candidates that raised the greatest event time when they arrived: event and arrival time.
+
+    They decide every watermark. There is at most one for each event time, so
+    they grow with the time that a stream covers, not with its rows.
+    """
+    earliest = candidates.groupBy(event_ts).agg(F.min(arrival_ts).alias(arrival_ts))
+    seen = with_watermark(earliest, event_ts, arrival_ts, delay="0 seconds")
+    return seen.filter(F.col("watermark").isNull() | (F.col(event_ts) > F.col("watermark"))).drop("watermark")
+
+
+def on_time_by(
+    candidates: DataFrame, records: DataFrame, event_ts="registration_ts", arrival_ts="arrival_ts", delay="24 hours"
+) -> DataFrame:
+    """The `candidates` that are not late, judged by the `record_breaking` ones of all messages, these included."""
+    both = candidates.withColumn("_own", F.lit(True)).unionByName(records, allowMissingColumns=True)
+    marked = with_watermark(both, event_ts, arrival_ts, delay).filter("_own")
+    late = F.coalesce(F.col(event_ts) < F.col("watermark"), F.lit(False))
+    return marked.filter(~late).select(*candidates.columns)
+
+
 def split_late(
     df: DataFrame, event_ts="registration_ts", arrival_ts="arrival_ts", delay="24 hours", tolerance="1 hour"
 ) -> DataFrame:

@@ -181,9 +181,9 @@ def registration_landing(spark: SparkSession, base: str, out: str | None = None,
 
 
 def registration_problems(spark: SparkSession, base: str) -> DataFrame:
-    parsed = registrations(spark, base, keep=["value"], fields=["registration_dttm", "id"])
+    parsed = registrations(spark, base, keep=["value", "is_object"], fields=["registration_dttm", "id"])
     return parsed.select(
-        "partition", "offset", registration_problem(F.col("value"), F.col("raw_text")).alias("reason"), "raw_text"
+        "partition", "offset", registration_problem(F.col("value"), F.col("raw_text"), F.col("is_object")).alias("reason"), "raw_text"
     )
 
 
@@ -316,7 +316,7 @@ def approx_distinct_registrants_by_country(spark: SparkSession, base: str, rsd:
 
 
 SKETCHES = "window_start timestamp, window_end timestamp, country string, sketch binary"
-SEEN = "max_event_us bigint"
+RECORDS = "registration_ts timestamp, arrival_ts timestamp"
 
 
 def approx_distinct_registrants_daily(
@@ -337,32 +337,29 @@ def approx_distinct_registrants_daily(
     HyperLogLog (`hll_sketch_agg`, 2^lg_k buckets: about 0.8% relative error
     at the default). The batch's sketches are unioned into the stored ones
     (`hll_union_agg`), so state is one small sketch per day and country, never
-    the ids themselves. Sketches and the greatest event time seen are written
-    as a version per micro-batch, keyed by batch id, and the checkpoint makes a
-    restart continue with the next batch. Carrying one greatest event time
-    between micro-batches is exact when micro-batches follow arrival order, as
-    a topic read in offset order does.
+    the ids themselves. The messages that raised the greatest event time are kept
+    too, so a message read late is judged by what had arrived before it. Sketches
+    can't give an id back: one that a message read later turns late stays in.
+    Both are written as a version per micro-batch, keyed by batch id, and the
+    checkpoint makes a restart continue with the next batch.
     """
     folder = out or storage.run_folder(spark, "approx_distinct_registrants_daily")
-    sketch_root, seen_root = f"{folder}/sketches", f"{folder}/seen"
+    sketch_root, record_root = f"{folder}/sketches", f"{folder}/records"
     empty_sketches = spark.createDataFrame([], SKETCHES)
     if not storage.list_versions(spark, sketch_root):
-        storage.write_version(spark.createDataFrame([(None,)], SEEN), seen_root, 0)
+        storage.write_version(spark.createDataFrame([], RECORDS), record_root, 0)
         storage.write_version(empty_sketches, sketch_root, 0)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         prior_version = storage.latest_before(spark, sketch_root, version)
-        prior_seen = storage.read_version(spark, seen_root, prior_version, SEEN).first()["max_event_us"]
-        parsed = parse_registrations(spread(batch), fields=KEY_FIELDS).persist()
-        marked = event_time.split_late(parsed, delay=delay)
-        if prior_seen is not None:
-            carried = F.timestamp_micros(F.lit(prior_seen - duration_micros(delay)))
-            mark = F.greatest(F.col("watermark"), carried)
-            marked = marked.withColumn("is_late", F.coalesce(F.col("registration_ts") < mark, F.lit(False)))
-        marked = marked.persist()
+        before = storage.read_version(spark, record_root, prior_version, RECORDS)
+        candidates = event_time.watermark_candidates(parse_registrations(spread(batch), fields=KEY_FIELDS)).persist()
         try:
-            eligible = marked.filter(~F.col("is_late") & F.col("id").isNotNull())
+            seen = before.unionByName(candidates.select("registration_ts", "arrival_ts"))
+            storage.write_version(event_time.record_breaking(seen), record_root, version)
+            now = storage.read_version(spark, record_root, version, RECORDS)
+            eligible = event_time.on_time_by(candidates, now, delay=delay).filter(F.col("id").isNotNull())
             fresh = eligible.groupBy(*event_time.daily_window("registration_ts"), "country").agg(
                 F.hll_sketch_agg("id", lg_k).alias("sketch")
             )
@@ -370,14 +367,9 @@ def approx_distinct_registrants_daily(
             merged = prior.unionByName(fresh).groupBy("window_start", "window_end", "country").agg(
                 F.hll_union_agg("sketch").alias("sketch")
             )
-            seen = marked.agg(F.max(F.unix_micros("registration_ts")).alias("m")).first()["m"]
-            known = [v for v in (prior_seen, seen) if v is not None]
-            top = max(known) if known else None
-            storage.write_version(spark.createDataFrame([(top,)], SEEN), seen_root, version)
             storage.write_version(merged, sketch_root, version)
         finally:
-            marked.unpersist()
-            parsed.unpersist()
+            candidates.unpersist()
 
     records = stream_topic(
         spark, base, TOPIC, bootstrap_servers=bootstrap_servers, max_files_per_trigger=max_files_per_trigger

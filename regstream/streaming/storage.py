@@ -46,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists, so that a stream can start on it."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
     """Committed versions under `root`: subfolders `<prefix><n>` that hold a `_SUCCESS` marker."""
     fs, hpath = _fs(spark, root)
