@@ -30,8 +30,11 @@ def _parsed(text: Column, payload: T.StructType) -> Column:
     """
     as_variant = lambda f: T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
     element = T.StructType([*(as_variant(f) for f in payload), T.StructField(END, T.LongType())])
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
-    return F.from_json(marked, T.ArrayType(element), JSON_OPTIONS)
+    return F.from_json(_marked(text), T.ArrayType(element), JSON_OPTIONS)
+
+
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
 
 def _is_object(parsed: Column, text: Column) -> Column:
@@ -78,6 +81,27 @@ def with_parsed(df: DataFrame, text: Column, schema: T.StructType, name: str = "
     return rows.select(*df.columns, _typed(F.col("_json"), text, schema).alias(name))
 
 
+def field_types(text: Column) -> Column:
+    """The top-level fields of the JSON object in `text` with their JSON types; NULL unless it is one complete object.
+
+    An array of (field, json_type), of a repeated name the first. Types are
+    string, number, boolean, object, array and null.
+    """
+    parsed = F.from_json(_marked(text), T.ArrayType(T.MapType(T.StringType(), T.VariantType())), JSON_OPTIONS)
+    entries, names = F.map_entries(F.get(parsed, F.lit(0))), F.map_keys(F.get(parsed, F.lit(0)))
+    end = F.filter(F.map_entries(F.get(parsed, F.lit(1))), lambda e: e["key"] == END)
+    ended = (F.size(parsed) == 2) & (F.get(end, F.lit(0))["value"].try_cast("long") == F.xxhash64(text))
+
+    def kind(value: Column) -> Column:
+        name = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+        for start, told in (("STRING", "string"), ("BOOLEAN", "boolean"), ("OBJECT", "object"), ("ARRAY", "array"), ("VOID", "null")):
+            name = F.when(name.startswith(start), F.lit(told)).otherwise(name)
+        return F.when(name.rlike("^[A-Z]"), F.lit("number")).otherwise(name)
+
+    first = F.filter(entries, lambda e, k: F.array_position(names, e["key"]) == k + 1)
+    return F.when(ended, F.transform(first, lambda e: F.struct(e["key"].alias("field"), kind(e["value"]).alias("json_type"))))
+
+
 def with_raw_text(records: DataFrame, charset: str = "utf-8") -> DataFrame:
     """Add `raw_text`: the value bytes as text (UTF-8 by default, or ISO-8859-1)."""
     if charset.lower().replace("_", "-") in ("utf-8", "utf8"):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regstream.functions import schemas
-from regstream.functions.payloads import parse_fields, parse_registrations, registration_problem
-from regstream.functions.text import duration_micros, has_high_byte, latin1_text, utc_date
+from regstream.functions.payloads import parse_fields, parse_registrations, registration_problem, with_parsed
+from regstream.functions.text import duration_micros, has_high_byte, iso_timestamp, latin1_text, to_second, utc_date, utf8_text
 from regstream.operators import event_time
 from regstream.operators.dedup import first_arrival
 from regstream.operators.profile import profile
@@ -195,6 +195,46 @@ def registration_parse_errors(spark: SparkSession, base: str, out: str | None =
     return spark.read.schema(bad.schema).parquet(folder)
 
 
+def recovered(quarantined: DataFrame) -> DataFrame:
+    """Repair quarantined messages (partition, offset, value, reason): with id, country and registration_ts, NULL where beyond repair.
+
+    A value that is not UTF-8 is read as ISO-8859-1, and an id given as text of up
+    to 18 digits as that number.
+    """
+    names = ["registration_dttm", "id", "country"]
+    payload = T.StructType([schemas.REGISTRATION_PAYLOAD[name] for name in names])
+    id_text = T.StructType([T.StructField("id", T.StringType())])
+    rows = quarantined.withColumn("_text", F.coalesce(utf8_text("value"), latin1_text("value")))
+    rows = with_parsed(with_parsed(rows, F.col("_text"), payload), F.col("_text"), id_text, "_as_text")
+    number = F.when(F.col("_as_text.id").rlike(r"^[0-9]{1,18}\z"), F.col("_as_text.id").try_cast("long"))
+    time = iso_timestamp(F.col("_payload.registration_dttm"))
+    rows = rows.withColumn("id", F.coalesce("_payload.id", number)).withColumn("registration_ts", to_second(time))
+    usable = F.col("id").isNotNull() & F.col("registration_ts").isNotNull()
+    return rows.select(
+        "partition", "offset", "value", "reason",
+        *(F.when(usable, F.col(c)).alias(n) for c, n in (("id", "id"), ("_payload.country", "country"), ("registration_ts", "registration_ts"))),
+    )
+
+
+def registrations_recovered(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Quarantined registration messages that can be counted once repaired.
+
+    Usable messages are landed in `registrations/source=topic`, the recovered ones beside
+    them in `source=recovered`, and the others stay in `quarantine/` with their reason. A
+    rerun on the same `out` folder replaces all three, so that no message is landed twice.
+    """
+    folder = out or storage.run_folder(spark, "registrations_recovered")
+    parsed = registrations(spark, base, keep=["value", "is_object"], fields=KEY_FIELDS)
+    told = parsed.withColumn("reason", registration_problem(F.col("value"), F.col("raw_text"), F.col("is_object")))
+    columns = ["partition", "offset", "reason", "id", "country", "registration_ts"]
+    told.filter(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(f"{folder}/registrations/source=topic")
+    repaired = recovered(told.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"))
+    found = F.col("id").isNotNull()
+    repaired.filter(found).select(*columns).write.mode("overwrite").parquet(f"{folder}/registrations/source=recovered")
+    repaired.filter(~found).select("partition", "offset", "reason", "value").write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/registrations/source=recovered")
+
+
 def recent_registrations(spark: SparkSession, base: str, as_of=AS_OF, horizon="24 hours") -> DataFrame:
     """Registration messages whose event time is within `horizon` before `as_of` (later times kept)."""
     parsed = registrations(spark, base, fields=KEY_FIELDS)
