@@ -66,6 +66,13 @@ def list_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[in
     return sorted(versions)
 
 
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
+    """The numbers n of the subfolders `<prefix><n>` of `root`, finished or not."""
+    fs, hpath = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(int(name[len(prefix):]) for name in names if name.startswith(prefix))
+
+
 def move_only_part(spark: SparkSession, folder: str, path: str) -> None:
     """Give the single part file that a job wrote to `folder` a place and name of its own."""
     fs, source = _fs(spark, folder)
