@@ -18,6 +18,7 @@ from regstream.llm.textbatch import mix
 from regstream.sources.tables import read_table
 
 BUCKET = 100_000  # digests in one filter, about
+LARGE_GROUPS = 10_000  # groups above this share of all rows are broadcast to them: at most twice as many
 
 
 class FuseFilter:
@@ -114,21 +115,25 @@ def deduplicate(documents: DataFrame, arrived: Column, key: str = "doc_id") -> D
     sha = F.sha2(text.cast("binary"), 256)
     texts = documents.select(key, text.alias("text"), sha.alias("text_sha256"), F.coalesce(arrived, F.lit(True)).alias("new"))
     rows = stored(texts.select(key, "text_sha256", "new", F.xxhash64("text_sha256").alias("digest"), F.monotonically_increasing_id().alias("row")))
-    groups = rows.groupBy("text_sha256", "digest", "new").agg(F.max(F.struct(key, "row")).alias("last"), F.count("*").alias("n"))
+    groups = stored(rows.groupBy("text_sha256", "digest", "new").agg(F.max(F.struct(key, "row")).alias("last"), F.count("*").alias("n")))
     snapshot, incoming = groups.where(~F.col("new")), groups.where("new")
-    buckets = 1 + rows.where(~F.col("new")).count() // BUCKET
-    maybe = stored(screen(incoming, build_filters(snapshot, buckets), buckets))
-    known = maybe.join(snapshot, "text_sha256", "left_semi")
+    size = {side["new"]: side["n"] for side in groups.groupBy("new").agg(F.sum("n").alias("n")).collect()}
+    buckets = 1 + size.get(False, 0) // BUCKET
+    maybe = screen(incoming, build_filters(snapshot, buckets), buckets)
+    held = snapshot.select("text_sha256", F.col("last").alias("held_last"), F.col("n").alias("held_n"))
+    known = stored(incoming.join(maybe, "text_sha256").join(held, "text_sha256"))
 
     # The digests agree: compare the bytes. One text a side is enough, as equal ones are grouped first.
-    both = texts.join(known, "text_sha256", "left_semi").groupBy("text_sha256", "new").agg(F.min("text").alias("text"), F.max("text").alias("other"))
-    differ = both.groupBy("text_sha256").agg((F.min("text") != F.max("other")).alias("differ")).where("differ")
-    apart = F.coalesce(F.col("differ"), F.lit(False)) & F.col("new")
-    merged = (groups.join(differ, "text_sha256", "left").groupBy("text_sha256", apart.alias("apart"))
-              .agg(F.max("last").alias("last"), F.sum("n").alias("group_size")))
-    kept = F.col("last.row") == F.col("row")
-    return (rows.join(differ, "text_sha256", "left").withColumn("apart", apart).join(merged, ["text_sha256", "apart"])
-            .select(key, F.col(f"last.{key}").alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256"))
+    both = texts.join(known.select("text_sha256"), "text_sha256", "left_semi").groupBy("text_sha256").agg(F.min("text").alias("text"), F.max("text").alias("other"))
+    same = known.join(both.where("text = other"), "text_sha256", "left_semi")
+    joined = same.select("text_sha256", F.greatest("last", "held_last").alias("all_last"), (F.col("n") + F.col("held_n")).alias("all_n"))
+
+    # Groups that the snapshot does not share stand alone.
+    final = stored(groups.join(joined, "text_sha256", "left").select("text_sha256", "new", F.coalesce("all_last", "last").alias("last"), F.coalesce("all_n", "n").alias("group_size")))
+    large = F.col("group_size") > sum(size.values()) / LARGE_GROUPS
+    by, hot = ["text_sha256", "new"], F.broadcast(final.where(large))
+    found = rows.join(hot, by).unionByName(rows.join(hot, by, "left_anti").join(final.where(~large), by))
+    return found.select(key, F.col(f"last.{key}").alias("keep_id"), "group_size", (F.col("last.row") == F.col("row")).alias("kept"), "text_sha256")
 
 
 def distinct_documents(documents: DataFrame, arrived: Column, key: str = "doc_id") -> DataFrame:
