@@ -102,25 +102,28 @@ def _candidates(proposed: DataFrame) -> DataFrame:
 def choose(candidates: DataFrame, sample: int = 20_000, precision: float = 0.8) -> DataFrame:
     """The candidates that boosted trees take for personal data: row, kind, start, end.
 
-    The trees are fitted on up to `sample` candidates in the order of a hash. The
-    threshold is the least score from which at least the share `precision` of
-    another such sample is labelled positive.
+    The trees are fitted on up to `sample` candidates, the first by a hash of those with an even
+    one. The threshold is the least score from which at least the share `precision` of all
+    other candidates is labelled positive.
     """
-    order = F.xxhash64("match", "row", "start")
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(candidates)
-    drawn = stored(vectors.orderBy(order).limit(2 * sample).withColumn("fit", F.pmod(order, F.lit(2)) == 0))
+    order = F.xxhash64("match", "row", "start", "kind")
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep").transform(candidates).withColumn("order", order)
+    even = F.pmod("order", F.lit(2)) == 0
+    drawn = stored(vectors.where(even).orderBy("order").limit(sample).select("order", "features", "label"))
     none = candidates.select("row", "kind", "start", "end").where(F.lit(False))
-    if drawn.where("fit").select("label").distinct().count() < 2:
+    if drawn.select("label").distinct().count() < 2:
         return none
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7, cacheNodeIds=False).fit(drawn.where("fit").select("features", "label"))
+    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.3, seed=7, cacheNodeIds=False).fit(drawn.select("features", "label"))
+    last = drawn.agg(F.max("order")).first()[0]
     score = F.round(vector_to_array("probability")[1], 2)
-    steps = model.transform(drawn.where("not fit")).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
+    scored = stored(model.transform(vectors).select("row", "kind", "start", "end", "label", score.alias("score"), (even & (F.col("order") <= last)).alias("fitted")))
+    steps = scored.where("not fitted").groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")).orderBy(F.desc("score")).collect()
     right = n = 0.0
     threshold = None
     for step in steps:  # a hundred and one at most
         right, n = right + step["right"], n + step["n"]
         threshold = step["score"] if right >= precision * n else threshold
-    return model.transform(vectors).where(score >= threshold).select("row", "kind", "start", "end") if threshold is not None else none
+    return scored.where(F.col("score") >= threshold).select("row", "kind", "start", "end") if threshold is not None else none
 
 
 def personal_data(documents: DataFrame, key: str = "doc_id") -> DataFrame:
