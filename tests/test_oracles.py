@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from regstream.plans import count_history, country_counts, progress, registrations, sales, topics, users
+from regstream.plans import count_history, country_counts, progress, registrations, sales, topics, user_history, users
 
 UTC = dt.timezone.utc
 TABLES = ["userdata", "user_topic", "sale_topic", "test_topic", "stored_counts", "count_batches", "progress_log"]
@@ -43,6 +43,7 @@ ORACLES = {
     "user_profile_by_country": (users.user_profile_by_country, users.USER_PROFILE_BY_COUNTRY_SQL),
     "user_id_collisions": (users.user_id_collisions, users.USER_ID_COLLISIONS_SQL),
     "user_dimension_latest": (users.user_dimension_latest, users.USER_DIMENSION_LATEST_SQL),
+    "user_history": (user_history.user_history, user_history.USER_HISTORY_SQL),
     "user_json_export": (users.user_json_export, users.USER_JSON_EXPORT_SQL),
     "user_partitioned_export": (users.user_partitioned_export, users.USER_PARTITIONED_EXPORT_SQL),
     "user_null_profile": (users.user_null_profile, users.USER_NULL_PROFILE_SQL),
