@@ -49,6 +49,13 @@ def test_profile_equals_plain_rules(spark, data_dir):
     assert {(r.topic, r.field, r.json_type): r.n_messages for r in topic_field_profile(spark, base).collect()} == want
 
 
+def test_a_payload_is_parsed_once_for_its_field_types(spark):
+    records = spark.createDataFrame([("t", bytearray(b'{"id":1,"x":[true]}'), None)], "topic string, value binary, timestamp timestamp")
+    found = field_profile(records, ["id", "country"])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert {(r.field, r.json_type) for r in found.collect()} == {("id", "number"), ("x", "array"), ("country", "missing")}
+
+
 def test_repairs(spark):
     cases = [
         ('{"id":"12","country":"España","registration_dttm":"2025-03-01T00:00:00.9Z"}'.encode("latin-1"), (12, "España")),
