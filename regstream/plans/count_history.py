@@ -8,6 +8,8 @@ rejected whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,13 +135,18 @@ def stream_changes(spark: SparkSession, path: str, folders_per_trigger: int | No
     return reader.parquet(path).drop("v")
 
 
+MOST_DELIVERIES = 64
+
+
 def count_change_feed(spark: SparkSession, base: str, out: str | None = None, versions_per_folder: int = 128) -> DataFrame:
     """Publish the change rows of the recorded count history and consume them as a stream.
 
     A whole history is published at once, so versions are grouped into
     folders of `versions_per_folder` (one file each, sorted by version) to
     avoid a small file per version. The files are dated in version order and
-    each micro-batch takes one, so versions never go back from one to the next.
+    each micro-batch takes the next ones, so versions never go back from one to
+    the next. It takes one file, or more where a long history would otherwise need
+    over `MOST_DELIVERIES` micro-batches, whose fixed costs would grow with it.
 
     The consumer runs with a checkpoint and records, for every change row, the
     micro-batch that delivered it; a restart continues with the next version.
@@ -153,7 +160,8 @@ def count_change_feed(spark: SparkSession, base: str, out: str | None = None, ve
         )
 
     storage.date_in_order(spark, f"{folder}/changes")
-    feed = stream_changes(spark, f"{folder}/changes", folders_per_trigger=1)
+    blocks = len(storage.numbered_folders(spark, f"{folder}/changes", "v="))
+    feed = stream_changes(spark, f"{folder}/changes", folders_per_trigger=max(1, math.ceil(blocks / MOST_DELIVERIES)))
     runner.run(feed.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(deliver))
     schema = T.StructType(CHANGE.fields + [T.StructField("delivered_in", T.LongType())])
     return spark.read.schema(schema).parquet(f"{folder}/delivered").select(*schema.fieldNames())
