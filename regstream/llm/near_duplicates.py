@@ -33,7 +33,7 @@ from regstream.sources.tables import read_table
 SHINGLE = 5
 SLOTS, ROWS = 96, 4  # 24 bands; at a similarity of 0.8 all of them miss in 3 of a million pairs
 LEAST = 0.6  # agreement of signatures from which texts are compared; at a similarity of 0.8 about 3 in a million pairs agree less
-HEADS = 4  # of a bucket, at most
+HEADS = 2  # of a bucket, at most
 FREQUENT = 8  # texts that have a shingle; below, shingles count as equally rare
 BROADCAST_ROWS = 1_000_000  # of two numbers each
 _UNIT = 2.0**-53
@@ -140,19 +140,12 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold:
     return both.mapInArrow(compare, "text_id long, head long")
 
 
-def _heads(members: DataFrame, count: int) -> DataFrame:
-    """Up to `count` texts of each bucket, the first of each share of its texts in the order of `rank`."""
-    first = F.min(F.struct("rank", "text_id", "class"))
-    best = members.groupBy("bucket", F.pmod("text_id", F.lit(count)).alias("share")).agg(first.alias("first"))
-    return best.select("bucket", F.col("first.text_id").alias("head"), F.col("first.class").alias("head_class"))
-
-
-def _apart(members: DataFrame, heads: DataFrame) -> DataFrame:
-    """Each text beside the heads of its buckets that belong to another class: text_id, head."""
-    lists = heads.groupBy("bucket").agg(F.collect_list(F.struct("head", "head_class")).alias("heads"))
-    met = members.join(lists, "bucket").groupBy("text_id", "class").agg(F.flatten(F.collect_set("heads")).alias("heads"))
-    others = F.array_distinct(F.filter("heads", lambda h: h["head_class"] != F.col("class")))
-    return met.select("text_id", F.explode(others["head"]).alias("head"))
+def _beside_heads(members: DataFrame) -> DataFrame:
+    """Each text beside the heads of its buckets: text_id, head. A head is the first of a share of a bucket's texts in the order of `rank`."""
+    rows = members.select("text_id", "rank", F.explode("buckets").alias("bucket"))
+    firsts = [F.min(F.when(F.pmod("text_id", F.lit(HEADS)) == k, F.struct("rank", "text_id"))) for k in range(HEADS)]
+    heads = rows.groupBy("bucket").agg(F.array(*firsts).alias("heads"))
+    return rows.join(heads, "bucket").select("text_id", F.explode("heads.text_id").alias("head")).where("text_id != head").distinct()
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,16 +194,24 @@ def _classes(documents: DataFrame, threshold: float) -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a set number: joins by text_id then leave the texts in place
     rows = sketches.select("text_id", F.explode("buckets").alias("bucket"))
     shared = rows.join(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket")
-    ranks = shared.groupBy("text_id").agg((-F.sum("n")).alias("rank"))
-    members = stored(shared.select("text_id", "bucket").join(ranks, "text_id").withColumn("class", F.col("text_id")))
-    sketches = stored(sketches.select("text_id", "sketch").join(ranks, "text_id").select("text_id", "sketch"))
-    texts = stored(documents.join(ranks.select("text_id"), "text_id").groupBy("text_id").agg(F.min("text").alias("text")).repartition(parts, "text_id"))
-    links = stored(_similar(stored(_apart(members, stored(_heads(members, HEADS)))), sketches, texts, threshold))
-    rest = members.drop("class").join(components(links), "text_id", "left").withColumn("class", F.coalesce("class", "text_id"))
-    open_ = rest.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    members = stored(rest.join(open_, "bucket", "left_semi").select("text_id", "class").distinct())
-    pairs = stored(sharing_rare_shingles(texts.join(members, "text_id"), threshold))
-    return components(links.union(_similar(pairs, sketches, texts, threshold)))
+    members = shared.groupBy("text_id").agg((-F.sum("n")).alias("rank"), F.collect_list("bucket").alias("buckets"))
+    members = stored(members.join(sketches.select("text_id", "sketch"), "text_id"))
+    texts = stored(documents.join(members.select("text_id"), "text_id").groupBy("text_id").agg(F.min("text").alias("text")).repartition(parts, "text_id"))
+    links = stored(_similar(_beside_heads(members), members, texts, threshold))
+    classes = stored(members.join(components(links), "text_id", "left").select("text_id", F.coalesce("class", "text_id").alias("class"), "buckets"))
+    rows = classes.select("text_id", "class", F.explode("buckets").alias("bucket"))
+    open_ = rows.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    left = stored(rows.join(open_, "bucket", "left_semi").select("text_id", "class").distinct())
+    pairs = sharing_rare_shingles(texts.join(left, "text_id"), threshold)
+    return _joined(classes.select("text_id", "class"), _similar(pairs, members, texts, threshold))
+
+
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """`classes` (text_id, class) after `links` between texts of different ones."""
+    ends = classes.select(F.col("text_id").alias("head"), F.col("class").alias("head_class"))
+    between = links.join(classes, "text_id").join(ends, "head").select(F.col("class").alias("text_id"), F.col("head_class").alias("head"))
+    wider = components(between).select(F.col("text_id").alias("class"), F.col("class").alias("wider"))
+    return classes.join(wider, "class", "left").select("text_id", F.coalesce("wider", "class").alias("class"))
 
 
 def components(links: DataFrame) -> DataFrame:

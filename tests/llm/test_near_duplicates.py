@@ -68,3 +68,14 @@ def test_a_common_template_makes_no_pairs(spark):
     assert {frozenset(p) for p in pairs} == {frozenset((3, 7))}
     rows = near_duplicates.near_duplicates(made.select(F.col("text_id").alias("doc_id"), "text")).where("class_size > 1").collect()
     assert {r.doc_id for r in rows} == {3, 7}
+
+
+def test_a_large_group_is_held_together_by_few_links(spark, monkeypatch):
+    rng = random.Random(13)
+    base = [f"w{k}" for k in range(150)]
+    texts = [" ".join(edited(rng, base, 2)) for _ in range(400)]
+    links, components = [], near_duplicates.components
+    monkeypatch.setattr(near_duplicates, "components", lambda found: links.append(found.count()) or components(found))
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.class_id for r in near_duplicates.near_duplicates(made).collect()} == {0}
+    assert sum(links) < 10 * len(texts), links
