@@ -55,13 +55,15 @@ class DailyCountSink:
         ids = fresh.select("id").unionByName(self._turned_late(earlier, before, now).select("id")).distinct()
         ids = ids.withColumnRenamed("id", "_id").persist()
         known = earlier.join(ids, earlier["id"].eqNullSafe(ids["_id"]), "left_semi").persist()
+        changes = self._per_day(known, before, -1).unionByName(self._per_day(known.unionByName(fresh), now, 1))
+        changes = changes.groupBy(*KEYS).agg(F.sum(COUNT).alias(COUNT)).filter(F.col(COUNT) != 0).persist()
         try:
-            changes = self._per_day(known, before, -1).unionByName(self._per_day(known.unionByName(fresh), now, 1))
             counts = self._last(spark, "counts", version, DAILY)
             counts = counts.unionByName(changes).groupBy(*KEYS).agg(F.sum(COUNT).alias(COUNT))
             storage.write_version(counts.filter(F.col(COUNT) > 0), f"{self.root}/counts", version)
             self._close_days(spark, changes, before, now, version)
         finally:
+            changes.unpersist()
             known.unpersist()
             ids.unpersist()
 
@@ -99,11 +101,11 @@ class DailyCountSink:
         delay, end = duration_micros(self.delay), F.unix_micros("window_end")
         already = F.lit(False) if old is None else end <= old - delay
         counts = storage.read_version(spark, f"{self.root}/counts", version, DAILY)
-        corrected = changes.filter(already).groupBy(*KEYS).agg(F.sum(COUNT).alias("_change")).filter("_change != 0").select(*KEYS, F.lit(0).cast("long").alias(COUNT))
-        keys = corrected.select(F.struct(*KEYS).alias("_key"))
-        known = counts.join(keys, F.struct(*(counts[k] for k in KEYS)).eqNullSafe(keys["_key"]), "left_semi")
-        rows = counts.filter((end <= new - delay) & ~already).unionByName(known).unionByName(corrected)
-        rows.groupBy(*KEYS).agg(F.max(COUNT).alias(COUNT)).write.mode("overwrite").parquet(f"{self.root}/closed/batch_id={version - 1}")
+        corrected = changes.filter(already).select(*KEYS, F.lit(0).cast("long").alias(COUNT), F.lit(True).alias("_corrected"))
+        rows = counts.withColumn("_corrected", F.lit(False)).unionByName(corrected)
+        rows = rows.groupBy(*KEYS).agg(F.max(COUNT).alias(COUNT), F.bool_or("_corrected").alias("_corrected"))
+        rows = rows.filter(((end <= new - delay) & ~already) | F.col("_corrected")).drop("_corrected")
+        rows.write.mode("overwrite").parquet(f"{self.root}/closed/batch_id={version - 1}")
 
     def counts(self, spark) -> DataFrame:
         """One row for each day and country with a counted message."""

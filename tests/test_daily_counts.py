@@ -46,3 +46,15 @@ def test_any_cut_gives_the_same_counts(spark, scratch, seed):
     assert as_rows(sink.counts(spark)) == want
     eligible = event_time.on_time(whole).agg({"registration_ts": "max"}).first()[0]
     assert as_rows(sink.closed(spark)) == {r for r in want if r[1] <= eligible - dt.timedelta(hours=24)}
+
+
+def test_changes_of_a_micro_batch_are_computed_once(spark, scratch, monkeypatch):
+    kept, close_days = [], DailyCountSink._close_days
+
+    def noted(self, spark, changes, *rest):
+        kept.append(changes.is_cached)
+        close_days(self, spark, changes, *rest)
+
+    monkeypatch.setattr(DailyCountSink, "_close_days", noted)
+    DailyCountSink(scratch)(spark.createDataFrame(messages(random.Random(3), 20), MESSAGE), 0)
+    assert kept == [True]
